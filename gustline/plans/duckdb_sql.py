@@ -294,4 +294,7 @@ def core() -> dict[str, str]:
 
 
 def all_statements() -> dict[str, str]:
-    return {**core()}
+    """Every statement, by job name."""
+    from .duckdb_report_sql import reports
+
+    return {**core(), **reports()}
