@@ -12,7 +12,7 @@ from __future__ import annotations
 
 # Shared building blocks, chained as common table expressions.
 
-TYPED_CTE = r"""
+TYPED_CTE_TEMPLATE = r"""
 raw_lines AS (
     SELECT source_file, "timestamp" AS raw_ts, turbine_id,
            wind_speed AS raw_ws, wind_direction AS raw_wd, power_output AS raw_po,
@@ -21,7 +21,7 @@ raw_lines AS (
            regexp_extract("timestamp",
                '^(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d+))?)?)?$',
                ['y', 'mo', 'd', 'h', 'mi', 's', 'f']) AS p
-    FROM turbine_csv_rows
+    FROM {source}
 ),
 typed_lines AS (
     SELECT source_file, data_group, turbine_id,
@@ -53,6 +53,14 @@ typed AS (
     FROM typed_lines
 )"""
 
+TYPED_CTE = TYPED_CTE_TEMPLATE.replace("{source}", "turbine_csv_rows")
+
+# Lines appended up to a week before the latest appended line.
+EARLIER_SNAPSHOT = (
+    "(SELECT * FROM turbine_csv_rows WHERE appended_at <= "
+    "(SELECT max(appended_at) - INTERVAL 7 DAY FROM turbine_csv_rows))"
+)
+
 DEDUP_CTE = r"""
 ranked AS (
     SELECT *, row_number() OVER (
@@ -226,7 +234,7 @@ SELECT i.source_file, i.data_group, i.turbine_id, i."timestamp", i.wind_speed, i
 FROM imputed i JOIN summary s USING (data_group, turbine_id, "date")
 WHERE abs(i.power_output - s.avg_power) > 2 * s.std_power"""
 
-GOLD_QUALITY_SQL = _with(TYPED_CTE, DEDUP_CTE, TAGGED_CTE, MISSING_CTE) + """,
+GOLD_QUALITY_BODY = """,
 v AS (SELECT data_group, "date", count(*) AS n FROM valid GROUP BY ALL),
 q AS (SELECT data_group, "date", count(*) AS n FROM quarantine GROUP BY ALL),
 m AS (SELECT data_group, "date", count(*) AS n FROM missing GROUP BY ALL),
@@ -241,6 +249,12 @@ SELECT coalesce(vq.data_group, m.data_group) AS data_group, coalesce(vq."date",
        coalesce(m.n, 0) AS missing_interval_count
 FROM vq FULL JOIN m ON vq.data_group = m.data_group AND vq."date" IS NOT DISTINCT FROM m."date" """
 
+GOLD_QUALITY_SQL = _with(TYPED_CTE, DEDUP_CTE, TAGGED_CTE, MISSING_CTE) + GOLD_QUALITY_BODY
+
+REFRESH_AS_OF_CUTOFF_SQL = _with(
+    TYPED_CTE_TEMPLATE.replace("{source}", EARLIER_SNAPSHOT), DEDUP_CTE, TAGGED_CTE, MISSING_CTE
+) + GOLD_QUALITY_BODY
+
 OBSERVED_BOUNDS_SQL = _with(TYPED_CTE, DEDUP_CTE, TAGGED_CTE, MISSING_CTE) + "\nSELECT * FROM bounds"
 
 EXPECTED_TIME_GRID_SQL = _with(TYPED_CTE, DEDUP_CTE, TAGGED_CTE, MISSING_CTE) + """
@@ -290,6 +304,8 @@ def core() -> dict[str, str]:
         "expected_time_grid": EXPECTED_TIME_GRID_SQL,
         "gap_runs": GAP_RUNS_SQL,
         "last_observation_unlimited": LAST_OBSERVATION_UNLIMITED_SQL,
+        "missing_intervals_by_step": SILVER_MISSING_SQL,
+        "refresh_as_of_cutoff": REFRESH_AS_OF_CUTOFF_SQL,
     }
 
 

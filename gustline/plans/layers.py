@@ -80,12 +80,20 @@ class Layers:
     five text fields, ``appended_at``); a bronze frame works too.
     """
 
-    def __init__(self, lines: DataFrame, spec: SeriesSpec = TELEMETRY,
-                 max_gap_steps: int = MAX_GAP_STEPS, sigmas: float = SIGMAS):
+    def __init__(self, lines: DataFrame | None, spec: SeriesSpec = TELEMETRY,
+                 max_gap_steps: int = MAX_GAP_STEPS, sigmas: float = SIGMAS,
+                 **stored: DataFrame):
+        """``stored`` seeds tables that were already materialised (for
+        example ``valid=spark.read.parquet(...)``); downstream tables are
+        then derived from them instead of from ``lines``."""
         self.lines = lines
         self.spec = spec
         self.max_gap_steps = max_gap_steps
         self.sigmas = sigmas
+        for name, frame in stored.items():
+            if not isinstance(getattr(type(self), name, None), cached_property):
+                raise ValueError(f"unknown table {name!r}")
+            self.__dict__[name] = frame
 
     # -- silver ---------------------------------------------------------
     @cached_property
