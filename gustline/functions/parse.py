@@ -19,10 +19,6 @@ ISO_LOCAL_DATETIME = (
     r"^(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d+))?)?)?$"
 )
 
-# A decimal or scientific number with optional sign and surrounding white
-# space.  Group 1 is the number without the white space.
-DECIMAL_NUMBER = r"^\s*([+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?)\s*$"
-
 # Not-a-number spelled in any case.
 NAN_TEXT = r"^\s*[nN][aA][nN]\s*$"
 
@@ -34,12 +30,8 @@ def _as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _group(text: Column, idx: int) -> Column:
-    return F.regexp_extract(text, ISO_LOCAL_DATETIME, idx)
-
-
-def _int_or_zero(part: Column) -> Column:
-    return F.when(part == "", F.lit(0)).otherwise(part.cast("int"))
+def _digits(text: Column, pos: int, length: int) -> Column:
+    return F.substring(text, pos, length).cast("int")
 
 
 def parse_utc_timestamp(text: Column | str) -> Column:
@@ -50,23 +42,25 @@ def parse_utc_timestamp(text: Column | str) -> Column:
     that does not have this shape or names no real calendar instant
     (``2025-02-30``, hour 24, second 60) gives NULL, as does NULL or empty
     text.  Fractions beyond microseconds are truncated.
+
+    One regular-expression test validates the shape; the fields then sit at
+    fixed positions and are cut out with ``substring``.
     """
     text = _as_col(text)
-    seconds = _int_or_zero(_group(text, 6))
-    fraction = F.rpad(F.substring(_group(text, 7), 1, 6), 6, "0")
-    secs_with_fraction = F.concat_ws(".", seconds.cast("string"), fraction).cast(
-        "decimal(8,6)"
-    )
+    n = F.length(text)
+    hour = F.when(n >= 16, _digits(text, 12, 2)).otherwise(F.lit(0))
+    minute = F.when(n >= 16, _digits(text, 15, 2)).otherwise(F.lit(0))
+    second = F.when(n >= 19, _digits(text, 18, 2)).otherwise(F.lit(0))
+    fraction = F.when(n >= 21, F.rpad(F.substring(text, 21, 6), 6, "0")).otherwise(F.lit("000000"))
+    secs = F.concat_ws(".", second.cast("string"), fraction).cast("decimal(8,6)")
     made = F.try_make_timestamp(
-        _group(text, 1).cast("int"),
-        _group(text, 2).cast("int"),
-        _group(text, 3).cast("int"),
-        _int_or_zero(_group(text, 4)),
-        _int_or_zero(_group(text, 5)),
-        secs_with_fraction,
-        F.lit("UTC"),
+        _digits(text, 1, 4), _digits(text, 6, 2), _digits(text, 9, 2), hour, minute, secs, F.lit("UTC")
     )
-    return F.when(text.rlike(ISO_LOCAL_DATETIME) & (seconds < 60), made)
+    return F.when(text.rlike(ISO_LOCAL_DATETIME) & (second < 60), made)
+
+
+# Characters a decimal or scientific number (with white space) can contain.
+NUMBER_CHARS = "0123456789+-.eE \t\n\r\f\u000b"
 
 
 def parse_number(text: Column | str) -> Column:
@@ -74,12 +68,15 @@ def parse_number(text: Column | str) -> Column:
 
     Decimal and scientific numbers (with sign and surrounding white space)
     become their value, ``NaN`` in any case becomes NaN, and everything else
-    (``n/a``, ``1,5``, ``-``, error dumps, empty text) becomes NULL.
+    (``n/a``, ``1,5``, ``-``, ``Infinity``, ``1d``, hex, error dumps, empty
+    text) becomes NULL.  Text made only of number characters is handed to
+    Spark's cast, which trims white space and rejects malformed numbers; the
+    character check keeps out the extra spellings the cast would accept.
     """
     text = _as_col(text)
-    number = F.regexp_extract(text, DECIMAL_NUMBER, 1)
+    only_number_chars = F.translate(text, NUMBER_CHARS, "") == ""
     return (
-        F.when(text.rlike(DECIMAL_NUMBER), number.try_cast("double"))
+        F.when(only_number_chars, text.try_cast("double"))
         .when(text.rlike(NAN_TEXT), F.lit(float("nan")))
         .otherwise(F.lit(None).cast("double"))
     )
