@@ -26,9 +26,26 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def landed_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Raw telemetry lines as the CSV reader returned them, with lineage."""
-    return read_table(spark, root, LANDED_LINES)
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over every core when it has fewer input splits than
+    the cluster has task slots (a small table in a few row groups), so the
+    per-row typing work is not confined to a few tasks.  Large inputs have
+    far more splits than slots and are returned unchanged, with no
+    shuffle."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
+def landed_lines(spark: SparkSession, root: str, spread_small: bool = True) -> DataFrame:
+    """Raw telemetry lines as the CSV reader returned them, with lineage.
+
+    With ``spread_small`` a small input is spread over all cores (see
+    ``spread``); pass False where the stored line order matters.
+    """
+    df = read_table(spark, root, LANDED_LINES)
+    return spread(df) if spread_small else df
 
 
 def registry(spark: SparkSession, root: str) -> DataFrame:
