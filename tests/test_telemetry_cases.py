@@ -219,3 +219,39 @@ def test_step_must_be_positive():
 
     with pytest.raises(ValueError):
         TELEMETRY.with_step(0)
+
+
+def _densified(spark, rows):
+    schema = ("data_group string, turbine_id string, timestamp timestamp, wind_speed double, "
+              "wind_direction double, power_output double, date date")
+    data = [("1", "1", dt.datetime(2022, 3, 1, h), ws, wd, po, dt.date(2022, 3, 1)) for h, ws, wd, po in rows]
+    return spark.createDataFrame(data, schema)
+
+
+def test_fill_short_gaps_on_given_placeholders(spark):
+    df = _densified(spark, [(0, 10.0, 180.0, 3.0), (1, None, None, None), (2, None, None, None),
+                            (3, 11.0, 181.0, 3.5)])
+    out = {r.timestamp.hour: r for r in gaps.fill_short_gaps(df, max_gap_steps=3).collect()}
+    assert [h for h, r in out.items() if r.is_imputed] == [1, 2]
+    assert out[1].power_output == 3.0 and out[2].power_output == 3.0
+
+
+def test_fill_short_gaps_edge_rows(spark):
+    df = _densified(spark, [(0, None, None, None), (1, 10.0, 180.0, None), (2, 10.0, 180.0, 2.0),
+                            (3, None, None, None), (4, None, None, None), (5, None, None, None),
+                            (6, None, None, None), (7, 1.0, 1.0, 1.0)])
+    out = {r.timestamp.hour: r for r in gaps.fill_short_gaps(df, max_gap_steps=3).collect()}
+    assert out[0].is_missing_row and not out[0].is_imputed and out[0].power_output is None
+    assert not out[1].is_missing_row and out[1].power_output is None
+    assert not any(out[h].is_imputed for h in (3, 4, 5, 6))
+
+
+def test_grid_fill_equals_window_fill(spark, small):
+    from gustline.plans.layers import IMPUTED_COLUMNS
+    from gustline.sources.tables import landed_lines
+
+    lay = Layers(landed_lines(spark, small))
+    holes = gaps.placeholder_rows(lay.fill_plan, lay.valid, fill=False).drop("is_missing_row", "is_imputed")
+    densified = lay.valid.unionByName(holes)
+    by_window = gaps.fill_short_gaps(densified, per_day=True).select(*IMPUTED_COLUMNS)
+    assert sorted(map(str, by_window.collect())) == sorted(map(str, lay.imputed.collect()))
