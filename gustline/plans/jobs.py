@@ -25,8 +25,11 @@ DEFAULT_RUN_ID = "00000000-0000-4000-8000-000000000000"
 DEFAULT_SNAPSHOT_TS = _dt.datetime(2025, 1, 1, 0, 0, 0)
 
 
-def layers_for(spark: SparkSession, root: str) -> L.Layers:
-    return L.Layers(landed_lines(spark, root))
+def layers_for(spark: SparkSession, root: str, shared: bool = True) -> L.Layers:
+    """The preset over the landed lines.  ``shared`` checkpoints the tagged
+    and imputed tables when built, for jobs that read them in several
+    branches; single-branch jobs stay fully lazy."""
+    return L.Layers(landed_lines(spark, root), checkpoint=L.SHARED if shared else ())
 
 
 # -- bronze ---------------------------------------------------------------
@@ -46,39 +49,39 @@ def bronze_snapshot_per_row_ids(spark: SparkSession, root: str) -> DataFrame:
 
 def typed_readings(spark: SparkSession, root: str) -> DataFrame:
     """Every landed line typed: UTC time, double measures, UTC date."""
-    return layers_for(spark, root).typed
+    return layers_for(spark, root, shared=False).typed
 
 
 def deduplicated_readings(spark: SparkSession, root: str) -> DataFrame:
     """One typed reading per device and reading time (latest line wins)."""
-    return layers_for(spark, root).deduplicated
+    return layers_for(spark, root, shared=False).deduplicated
 
 
 def silver_valid(spark: SparkSession, root: str) -> DataFrame:
     """Deduplicated readings that break none of the eleven rules."""
-    return layers_for(spark, root).valid
+    return layers_for(spark, root, shared=False).valid
 
 
 def silver_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Deduplicated readings that break a rule, with the first one broken."""
-    return layers_for(spark, root).quarantine
+    return layers_for(spark, root, shared=False).quarantine
 
 
 def silver_valid_as_coded(spark: SparkSession, root: str) -> DataFrame:
     """Deduplicated readings kept by the four named expectations alone."""
-    return layers_for(spark, root).valid_as_coded
+    return layers_for(spark, root, shared=False).valid_as_coded
 
 
 def expectation_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Passed and failed counts of each named expectation."""
-    m = quality.expectation_metrics(layers_for(spark, root).deduplicated, TELEMETRY_EXPECTATIONS)
+    m = quality.expectation_metrics(layers_for(spark, root, shared=False).deduplicated, TELEMETRY_EXPECTATIONS)
     return m.select("expectation", "passed", "failed")
 
 
 def expectation_metrics_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Failed counts of each named expectation per farm and day."""
     m = quality.expectation_metrics(
-        layers_for(spark, root).deduplicated, TELEMETRY_EXPECTATIONS, ("data_group", "date")
+        layers_for(spark, root, shared=False).deduplicated, TELEMETRY_EXPECTATIONS, ("data_group", "date")
     )
     return m.select("data_group", "date", "expectation", "failed", "total")
 
@@ -114,7 +117,7 @@ def gold_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def observed_bounds(spark: SparkSession, root: str) -> DataFrame:
     """First and last valid reading and reading count per device-day."""
-    return layers_for(spark, root).bounds
+    return layers_for(spark, root, shared=False).bounds
 
 
 def expected_time_grid(spark: SparkSession, root: str) -> DataFrame:
@@ -128,7 +131,7 @@ def missing_intervals_by_step(spark: SparkSession, root: str, step_seconds: int
     if int(step_seconds) <= 0:
         raise ValueError(f"step must be a positive number of seconds, got {step_seconds}")
     spec = TELEMETRY.with_step(int(step_seconds))
-    lay = L.Layers(landed_lines(spark, root), spec=spec)
+    lay = L.Layers(landed_lines(spark, root), spec=spec, checkpoint=L.SHARED)
     return lay.missing
 
 

@@ -22,6 +22,7 @@ from ..functions.rules import TELEMETRY_EXPECTATIONS, TELEMETRY_RULES
 from ..operators import clean, gaps, quality, stats
 from ..series import RAW_TEXT_COLUMNS, TELEMETRY, TYPED_COLUMNS, SeriesSpec
 from ..sources.lineage import farm_from_path, with_ingestion_stamp, with_per_row_ids
+from ..sources.tables import shared_dir
 
 BRONZE_COLUMNS = (
     "source_file", *RAW_TEXT_COLUMNS, "appended_at", "data_group",
@@ -32,6 +33,8 @@ DAY_METRICS = ("min_power", "max_power", "avg_power", "std_power", "reading_coun
 SUMMARY_COLUMNS = ("data_group", "turbine_id", "date", *DAY_METRICS)
 MAX_GAP_STEPS = 3
 SIGMAS = 2.0
+# Tables that multi-branch jobs checkpoint (see ``Layers``).
+SHARED = ("tagged", "imputed")
 
 
 def bronze(lines: DataFrame, run_id: str, snapshot_ts: _dt.datetime | Column) -> DataFrame:
@@ -82,19 +85,33 @@ class Layers:
 
     def __init__(self, lines: DataFrame | None, spec: SeriesSpec = TELEMETRY,
                  max_gap_steps: int = MAX_GAP_STEPS, sigmas: float = SIGMAS,
-                 **stored: DataFrame):
+                 checkpoint: tuple[str, ...] = (), **stored: DataFrame):
         """``stored`` seeds tables that were already materialised (for
         example ``valid=spark.read.parquet(...)``); downstream tables are
-        then derived from them instead of from ``lines``."""
+        then derived from them instead of from ``lines``.
+
+        ``checkpoint`` names tables (``tagged``, ``imputed``) to write to
+        the checkpoint folder when first built.  A job whose plan reads a
+        table in several branches otherwise recomputes it per branch:
+        each branch keeps different columns, so Spark cannot share the
+        shuffle.  The checkpoint also cuts the lineage there.
+        """
         self.lines = lines
         self.spec = spec
         self.max_gap_steps = max_gap_steps
         self.sigmas = sigmas
+        self.checkpoint = tuple(checkpoint)
         for name, frame in stored.items():
             if not isinstance(getattr(type(self), name, None), cached_property):
                 raise ValueError(f"unknown table {name!r}")
             self.__dict__[name] = frame
 
+    def _kept(self, name: str, frame: DataFrame) -> DataFrame:
+        if name in self.checkpoint:
+            shared_dir(frame.sparkSession)
+            return frame.checkpoint(eager=True)
+        return frame
+
     # -- silver ---------------------------------------------------------
     @cached_property
     def typed(self) -> DataFrame:
@@ -107,7 +124,7 @@ class Layers:
     @cached_property
     def tagged(self) -> DataFrame:
         """Deduplicated readings with the first broken rule (NULL if none)."""
-        return quality.tag_violations(self.deduplicated, TELEMETRY_RULES)
+        return self._kept("tagged", quality.tag_violations(self.deduplicated, TELEMETRY_RULES))
 
     @cached_property
     def valid(self) -> DataFrame:
@@ -149,7 +166,7 @@ class Layers:
 
     @cached_property
     def imputed(self) -> DataFrame:
-        return gaps.impute(self.valid, self.fill_plan, self.spec).select(*IMPUTED_COLUMNS)
+        return self._kept("imputed", gaps.impute(self.valid, self.fill_plan, self.spec).select(*IMPUTED_COLUMNS))
 
     # -- gold -----------------------------------------------------------
     @cached_property

@@ -17,14 +17,16 @@ from ..functions.parse import MICROS_PER_SECOND, epoch_micros, local_date, month
 from ..operators import curves, gaps, registry as reg, stats
 from ..sources.lineage import farm_from_path
 from ..sources.tables import farms, landed_lines, registry
-from .layers import Layers
+from .layers import SHARED, Layers
 
 SERIES = ("data_group", "turbine_id")
 DAY = ("data_group", "turbine_id", "date")
 
 
-def _layers(spark: SparkSession, root: str) -> Layers:
-    return Layers(landed_lines(spark, root))
+def _layers(spark: SparkSession, root: str, shared: bool = True) -> Layers:
+    """The preset; ``shared`` checkpoints tables read in several branches
+    (see ``Layers``)."""
+    return Layers(landed_lines(spark, root), checkpoint=SHARED if shared else ())
 
 
 def registry_current_frame(spark: SparkSession, root: str) -> DataFrame:
@@ -74,7 +76,7 @@ def series_gaps_across_days(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_report(spark: SparkSession, root: str) -> DataFrame:
     """Every device and reading time with several typed lines, and whether
     the copies disagree on the measures."""
-    typed = _layers(spark, root).typed.filter(
+    typed = _layers(spark, root, shared=False).typed.filter(
         F.col("timestamp").isNotNull() & F.col("turbine_id").isNotNull()
     )
     triple = F.struct("wind_speed", "wind_direction", "power_output")
@@ -95,7 +97,7 @@ def duplicate_report(spark: SparkSession, root: str) -> DataFrame:
 def hourly_resample(spark: SparkSession, root: str) -> DataFrame:
     """Mean of each measure per device and UTC clock hour; direction is
     averaged as an angle."""
-    valid = _layers(spark, root).valid
+    valid = _layers(spark, root, shared=False).valid
     rad = F.radians("wind_direction")
     out = valid.groupBy(*SERIES, utc_truncate("timestamp", 3600).alias("hour_start")).agg(
         F.avg("wind_speed").alias("avg_wind_speed"),
@@ -115,7 +117,7 @@ def hourly_resample(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_reason_counts(spark: SparkSession, root: str) -> DataFrame:
     """Quarantined readings per farm, day and broken rule."""
-    q = _layers(spark, root).quarantine
+    q = _layers(spark, root, shared=False).quarantine
     return q.groupBy("data_group", "date", "quarantine_reason").agg(
         F.count(F.lit(1)).cast("bigint").alias("record_count")
     )
@@ -165,7 +167,7 @@ def file_lineage_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, root: str, allowed_delay_hours: float = 48) -> DataFrame:
     """Per farm and reading day: lines, late lines and the largest delay."""
-    typed = _layers(spark, root).typed.filter(F.col("timestamp").isNotNull())
+    typed = _layers(spark, root, shared=False).typed.filter(F.col("timestamp").isNotNull())
     delay_micros = epoch_micros("appended_at") - epoch_micros("timestamp")
     limit = int(allowed_delay_hours * 3600 * MICROS_PER_SECOND)
     return typed.groupBy("data_group", "date").agg(
@@ -179,12 +181,12 @@ def late_arrivals(spark: SparkSession, root: str, allowed_delay_hours: float = 4
 
 def daily_summary_valid(spark: SparkSession, root: str) -> DataFrame:
     """Power statistics per device-day over valid readings only."""
-    return stats.summarize(_layers(spark, root).valid, DAY, "power_output")
+    return stats.summarize(_layers(spark, root, shared=False).valid, DAY, "power_output")
 
 
 def daily_measure_stats(spark: SparkSession, root: str) -> DataFrame:
     """Statistics of every measure per device-day, one row per measure."""
-    lay = _layers(spark, root)
+    lay = _layers(spark, root, shared=False)
     return stats.long_form_stats(lay.valid, DAY, lay.spec.measures)
 
 
@@ -229,7 +231,7 @@ def anomaly_rate_by_device(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_summary_local_days(spark: SparkSession, root: str) -> DataFrame:
     """Power statistics per device on the farm's local calendar day."""
-    valid = _layers(spark, root).valid
+    valid = _layers(spark, root, shared=False).valid
     zones = farms(spark, root).select("data_group", "time_zone")
     with_zone = valid.join(F.broadcast(zones), "data_group", "left")
     day = local_date("timestamp", F.coalesce(F.col("time_zone"), F.lit("UTC")))
@@ -244,7 +246,7 @@ def approx_daily_quantiles(spark: SparkSession, root: str, accuracy: int = 10000
     rank error ``n / accuracy``, so a day of any size is summarised in
     parallel and the result is one of the day's values.
     """
-    valid = _layers(spark, root).valid
+    valid = _layers(spark, root, shared=False).valid
     out = valid.groupBy(*DAY).agg(
         F.count(F.lit(1)).cast("bigint").alias("reading_count"),
         F.percentile_approx("power_output", [0.5, 0.95], accuracy).alias("__q"),
@@ -256,7 +258,7 @@ def approx_daily_quantiles(spark: SparkSession, root: str, accuracy: int = 10000
 def approx_distinct_devices(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """Approximate number of distinct reporting devices per farm and day
     (HyperLogLog++ sketches merged across tasks)."""
-    typed = _layers(spark, root).typed.filter(
+    typed = _layers(spark, root, shared=False).typed.filter(
         F.col("timestamp").isNotNull() & F.col("turbine_id").isNotNull()
     )
     return typed.groupBy("data_group", "date").agg(
@@ -269,7 +271,7 @@ def approx_distinct_devices(spark: SparkSession, root: str, rsd: float = 0.01) -
 
 def power_curve_baseline(spark: SparkSession, root: str, bin_width: float = 1.0) -> DataFrame:
     """Power statistics per device and one-metre-per-second speed bin."""
-    return curves.curve_baseline(_layers(spark, root).valid, bin_width=bin_width)
+    return curves.curve_baseline(_layers(spark, root, shared=False).valid, bin_width=bin_width)
 
 
 def power_curve_anomalies(spark: SparkSession, root: str, bin_width: float = 1.0) -> DataFrame:
@@ -299,7 +301,7 @@ def underperformance_daily(spark: SparkSession, root: str, bin_width: float = 1.
 
 def device_power_regression(spark: SparkSession, root: str) -> DataFrame:
     """Least-squares line of power on wind speed per device (3-12 m/s)."""
-    valid = _layers(spark, root).valid.filter(F.col("wind_speed").between(3, 12))
+    valid = _layers(spark, root, shared=False).valid.filter(F.col("wind_speed").between(3, 12))
     return curves.linear_fit(valid, "turbine_id", "wind_speed", "power_output")
 
 
@@ -346,7 +348,7 @@ def device_last_seen(spark: SparkSession, root: str) -> DataFrame:
 def farm_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Per farm id found in paths: files, devices, lines, time range,
     registered devices and whether the farm is known."""
-    typed = _layers(spark, root).typed
+    typed = _layers(spark, root, shared=False).typed
     per_farm = typed.groupBy("data_group").agg(
         F.count_distinct("source_file").cast("bigint").alias("file_count"),
         F.count_distinct("turbine_id").cast("bigint").alias("device_count"),
@@ -435,7 +437,7 @@ def _series_health(lay: Layers) -> DataFrame:
 
 def unregistered_devices(spark: SparkSession, root: str) -> DataFrame:
     """Reporting devices with no registration or registered to another farm."""
-    seen = _layers(spark, root).valid.groupBy(*SERIES).agg(
+    seen = _layers(spark, root, shared=False).valid.groupBy(*SERIES).agg(
         F.count(F.lit(1)).cast("bigint").alias("reading_count")
     )
     current = registry_current_frame(spark, root).select(
@@ -460,7 +462,7 @@ def registry_current(spark: SparkSession, root: str) -> DataFrame:
 
 def farm_daily_power(spark: SparkSession, root: str) -> DataFrame:
     """Devices, readings and mean and total power per farm and day."""
-    valid = _layers(spark, root).valid
+    valid = _layers(spark, root, shared=False).valid
     per_day = valid.groupBy("data_group", "date").agg(
         F.count_distinct("turbine_id").cast("bigint").alias("device_count"),
         F.count(F.lit(1)).cast("bigint").alias("reading_count"),
