@@ -93,7 +93,7 @@ def silver_missing(spark: SparkSession, root: str) -> DataFrame:
 
 def silver_imputed(spark: SparkSession, root: str) -> DataFrame:
     """Valid readings plus placeholders, runs of up to three filled."""
-    return layers_for(spark, root).imputed
+    return L.Layers(landed_lines(spark, root), checkpoint=("tagged",)).imputed
 
 
 # -- gold -----------------------------------------------------------------
