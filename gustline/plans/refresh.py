@@ -17,9 +17,10 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.rules import TELEMETRY_EXPECTATIONS
 from ..operators import quality as q
 from ..sources.tables import landed_lines, shared_dir, write_table
 from . import layers as L
@@ -34,6 +35,17 @@ TABLES = (
     "gold_anomalies",
     "gold_quality",
 )
+# What each published table holds, stored as its catalog comment.
+TABLE_COMMENTS = {
+    "bronze_snapshot": "Landed telemetry lines with file lineage, farm id, snapshot time and run id",
+    "silver_valid": "Deduplicated readings that pass every validation rule",
+    "silver_quarantine": "Deduplicated readings that break a validation rule, with the first rule broken",
+    "silver_missing": "Hourly slots without a reading between each device-day's first and last reading",
+    "silver_imputed": "Valid readings plus placeholders for missing slots, short gaps forward-filled",
+    "gold_summary": "Daily power statistics and two-sigma anomaly count per device-day",
+    "gold_anomalies": "Readings more than two standard deviations from their device-day mean",
+    "gold_quality": "Valid, quarantined and missing counts per farm and day",
+}
 DEFAULT_RUN_ID = "00000000-0000-4000-8000-000000000000"
 DEFAULT_SNAPSHOT_TS = _dt.datetime(2025, 1, 1, 0, 0, 0)
 
@@ -43,8 +55,14 @@ def default_target(spark: SparkSession) -> str:
 
 
 def refresh_tables(spark: SparkSession, lines: DataFrame, target: str,
-                   run_id: str, snapshot_ts: _dt.datetime) -> dict[str, str]:
-    """Write the eight tables below ``target``; returns their paths."""
+                   run_id: str, snapshot_ts: _dt.datetime,
+                   metrics: dict[str, int] | None = None) -> dict[str, str]:
+    """Write the eight tables below ``target``; returns their paths.
+
+    When ``metrics`` is a dict it receives, for each named expectation, the
+    number of deduplicated readings that fail it, observed while the tagged
+    copy is written (no extra pass over the data).
+    """
     base = target.rstrip("/")
     paths = {name: f"{base}/{name}" for name in TABLES}
     read = spark.read.parquet
@@ -55,7 +73,13 @@ def refresh_tables(spark: SparkSession, lines: DataFrame, target: str,
     # Typing and deduplication run once; both silver halves come from one
     # stored, tagged copy.
     tagged_path = f"{base}/_staging/tagged"
-    write_table(L.Layers(bronze).tagged, tagged_path)
+    observation = Observation("expectations")
+    failures = [
+        F.count_if(~e.column()).alias(e.name) for e in TELEMETRY_EXPECTATIONS
+    ]
+    write_table(L.Layers(bronze).tagged.observe(observation, *failures), tagged_path)
+    if metrics is not None:
+        metrics.update(observation.get)
     tagged = read(tagged_path)
     write_table(q.valid_rows(tagged), paths["silver_valid"])
     write_table(q.quarantined_rows(tagged), paths["silver_quarantine"])
@@ -76,14 +100,32 @@ def refresh_tables(spark: SparkSession, lines: DataFrame, target: str,
     return paths
 
 
+def register_tables(spark: SparkSession, schema: str, paths: dict[str, str]) -> None:
+    """Publish written tables in the session catalog as ``schema.name``
+    external tables, each with its comment; a rerun replaces the entries
+    (the data stays where it was written)."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{schema}`")
+    for name, path in paths.items():
+        comment = TABLE_COMMENTS[name].replace("'", "\\'")
+        spark.sql(f"DROP TABLE IF EXISTS `{schema}`.`{name}`")
+        spark.sql(
+            f"CREATE TABLE `{schema}`.`{name}` USING parquet LOCATION '{path}' COMMENT '{comment}'"
+        )
+
+
 def full_refresh(spark: SparkSession, root: str, target: str | None = None,
                  run_id: str = DEFAULT_RUN_ID,
-                 snapshot_ts: _dt.datetime = DEFAULT_SNAPSHOT_TS) -> DataFrame:
+                 snapshot_ts: _dt.datetime = DEFAULT_SNAPSHOT_TS,
+                 catalog_schema: str | None = None) -> DataFrame:
     """Rebuild all eight tables from the current snapshot; one row per
     table with its row count.  Tables go below ``target``, by default a
-    folder below the cluster's ``spark.checkpoint.dir``."""
+    folder below the cluster's ``spark.checkpoint.dir``; with
+    ``catalog_schema`` they are also published as commented catalog
+    tables."""
     paths = refresh_tables(spark, landed_lines(spark, root), target or default_target(spark),
                            run_id, snapshot_ts)
+    if catalog_schema:
+        register_tables(spark, catalog_schema, paths)
     counts = [
         spark.read.parquet(paths[name]).select(
             F.lit(name).alias("table_name"), F.count(F.lit(1)).cast("bigint").alias("row_count")
@@ -112,7 +154,7 @@ def refresh_as_of_cutoff(spark: SparkSession, root: str,
     ``cutoff`` (default: a week before the latest appended line)."""
     lines = landed_lines(spark, root)
     snapshot = lines.filter(F.col("appended_at") <= _cutoff_col(lines, cutoff))
-    return L.Layers(snapshot).quality
+    return L.Layers(snapshot, checkpoint=L.SHARED).quality
 
 
 def late_line_impact(spark: SparkSession, root: str,
@@ -120,8 +162,9 @@ def late_line_impact(spark: SparkSession, root: str,
     """Device-day summaries added, removed or changed by the lines appended
     after ``cutoff``: a full outer join of the summary before and after."""
     lines = landed_lines(spark, root)
-    before = L.Layers(lines.filter(F.col("appended_at") <= _cutoff_col(lines, cutoff))).summary
-    after = L.Layers(lines).summary
+    before = L.Layers(lines.filter(F.col("appended_at") <= _cutoff_col(lines, cutoff)),
+                      checkpoint=L.SHARED).summary
+    after = L.Layers(lines, checkpoint=L.SHARED).summary
     keys = ["data_group", "turbine_id", "date"]
     b = before.select(*keys, *[F.col(m).alias(f"{m}_before") for m in L.DAY_METRICS], F.lit(True).alias("__b"))
     a = after.select(*keys, *[F.col(m).alias(f"{m}_after") for m in L.DAY_METRICS], F.lit(True).alias("__a"))

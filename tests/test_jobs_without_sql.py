@@ -204,3 +204,16 @@ def test_missing_slots_for_other_steps(spark, small):
     assert hourly.join(half, list(hourly.columns), "left_anti").count() == 0
     with pytest.raises(ValueError):
         jobs.missing_intervals_by_step(spark, small, 0)
+
+
+def test_refresh_publishes_commented_tables_and_observes_expectations(spark, small, scratch_dir):
+    target = os.path.join(scratch_dir, "published")
+    metrics: dict = {}
+    paths = refresh.refresh_tables(spark, landed_lines(spark, small), target, refresh.DEFAULT_RUN_ID,
+                                   refresh.DEFAULT_SNAPSHOT_TS, metrics)
+    expected = {r.expectation: r.failed for r in jobs.expectation_metrics(spark, small).collect()}
+    assert metrics == expected
+    refresh.register_tables(spark, "telemetry_test", paths)
+    table = spark.catalog.getTable("telemetry_test.gold_summary")
+    assert table.description == refresh.TABLE_COMMENTS["gold_summary"]
+    assert spark.table("telemetry_test.gold_quality").count() == spark.read.parquet(paths["gold_quality"]).count()
