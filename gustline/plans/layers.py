@@ -46,8 +46,8 @@ def bronze(lines: DataFrame, run_id: str, snapshot_ts: _dt.datetime | Column) ->
 
 
 def bronze_per_row_ids(lines: DataFrame) -> DataFrame:
-    """Landed lines as the original job stamped them: the query's current
-    time and a random id on every row."""
+    """Landed lines stamped per row: the query's current time and a random
+    id on every row, for consumers that expect a unique id per line."""
     out = with_per_row_ids(lines.withColumn("data_group", farm_from_path("source_file")))
     return out.select(*BRONZE_COLUMNS)
 
