@@ -217,3 +217,21 @@ def test_refresh_publishes_commented_tables_and_observes_expectations(spark, sma
     table = spark.catalog.getTable("telemetry_test.gold_summary")
     assert table.description == refresh.TABLE_COMMENTS["gold_summary"]
     assert spark.table("telemetry_test.gold_quality").count() == spark.read.parquet(paths["gold_quality"]).count()
+
+
+@pytest.mark.parametrize("name", ["daily_summary_local_days", "hourly_resample", "series_gaps_across_days"])
+def test_results_do_not_depend_on_session_zone(spark, small, name):
+    def snapshot():
+        df = getattr(reports, name)(spark, small)
+        cols = [F.unix_micros(c).alias(c) if t == "timestamp" else F.col(c) for c, t in df.dtypes]
+        return sorted(map(str, df.select(*cols).collect()))
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        runs = []
+        for zone in ("UTC", "America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            runs.append(snapshot())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert runs[0] == runs[1] == runs[2]
