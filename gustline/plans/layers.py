@@ -90,7 +90,7 @@ class Layers:
         example ``valid=spark.read.parquet(...)``); downstream tables are
         then derived from them instead of from ``lines``.
 
-        ``checkpoint`` names tables (``tagged``, ``imputed``) to write to
+        ``checkpoint`` names tables (``tagged``, ``fill_plan``, ``imputed``) to write to
         the checkpoint folder when first built.  A job whose plan reads a
         table in several branches otherwise recomputes it per branch:
         each branch keeps different columns, so Spark cannot share the
@@ -162,7 +162,9 @@ class Layers:
 
     @cached_property
     def fill_plan(self) -> DataFrame:
-        return gaps.fill_plan(self.slot_summary, self.missing_slots, self.spec, self.max_gap_steps)
+        return self._kept(
+            "fill_plan", gaps.fill_plan(self.slot_summary, self.missing_slots, self.spec, self.max_gap_steps)
+        )
 
     @cached_property
     def imputed(self) -> DataFrame:

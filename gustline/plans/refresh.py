@@ -86,8 +86,10 @@ def refresh_tables(spark: SparkSession, lines: DataFrame, target: str,
     valid = read(paths["silver_valid"])
     quarantine = read(paths["silver_quarantine"])
 
-    gaps = L.Layers(None, valid=valid)
-    write_table(gaps.missing, paths["silver_missing"])
+    # The fill plan has one row per missing slot; both gap tables come
+    # from one stored copy of it.
+    gaps = L.Layers(None, valid=valid, checkpoint=("fill_plan",))
+    write_table(gaps.fill_plan.select(*gaps.spec.day_keys, "missing_timestamp"), paths["silver_missing"])
     write_table(gaps.imputed, paths["silver_imputed"])
     missing = read(paths["silver_missing"])
     imputed = read(paths["silver_imputed"])
