@@ -205,16 +205,19 @@ SELECT turbine_id, count(*) AS reading_count,
             THEN covar_pop(wind_speed, power_output) ^ 2 / (var_pop(wind_speed) * var_pop(power_output)) END AS r2
 FROM valid WHERE wind_speed BETWEEN 3 AND 12 GROUP BY turbine_id"""
 
-DEVICE_TIMELINE_SQL = _with(*GAPS) + """
+DEVICE_TIMELINE_SQL = _with(*GAPS) + """,
+busiest AS (
+    SELECT turbine_id FROM valid GROUP BY turbine_id ORDER BY count(*) DESC, turbine_id LIMIT 1
+)
 SELECT data_group, turbine_id, "timestamp",
        CASE WHEN NOT is_missing_row THEN 'valid' WHEN is_imputed THEN 'filled' ELSE 'missing' END AS status,
        wind_speed, wind_direction, power_output, CAST(NULL AS VARCHAR) AS quarantine_reason
-FROM imputed WHERE turbine_id = 'WTG-0000001'
+FROM imputed WHERE turbine_id = (SELECT turbine_id FROM busiest)
   AND "timestamp" BETWEEN TIMESTAMP '1970-01-01 00:00:00' AND TIMESTAMP '2100-01-01 00:00:00'
 UNION ALL
 SELECT data_group, turbine_id, "timestamp", 'quarantined', wind_speed, wind_direction, power_output,
        quarantine_reason
-FROM quarantine WHERE turbine_id = 'WTG-0000001'
+FROM quarantine WHERE turbine_id = (SELECT turbine_id FROM busiest)
   AND "timestamp" BETWEEN TIMESTAMP '1970-01-01 00:00:00' AND TIMESTAMP '2100-01-01 00:00:00'"""
 
 DEVICE_LAST_SEEN_SQL = _with(*SILVER) + """

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.parse import MICROS_PER_SECOND, epoch_micros, local_date, month_start, utc_date, utc_truncate
@@ -307,16 +307,26 @@ def device_power_regression(spark: SparkSession, root: str) -> DataFrame:
 
 # -- devices and farms --------------------------------------------------------
 
-def device_timeline(spark: SparkSession, root: str, turbine_id: str = "WTG-0000001",
+def busiest_device(valid: DataFrame) -> Column:
+    """The device id with the most valid readings (ties: smallest id), as a
+    scalar subquery."""
+    ranked = valid.groupBy("turbine_id").agg(F.count(F.lit(1)).alias("__n"))
+    return ranked.orderBy(F.col("__n").desc(), F.col("turbine_id").asc()).limit(1).select("turbine_id").scalar()
+
+
+def device_timeline(spark: SparkSession, root: str, turbine_id: str | None = None,
                     from_ts: _dt.datetime = _dt.datetime(1970, 1, 1),
                     to_ts: _dt.datetime = _dt.datetime(2100, 1, 1)) -> DataFrame:
-    """One device's rows over a time range with their status.  The device
-    filter is on a key of every shuffle, so Catalyst pushes it to the scan
-    side of deduplication and the gap analysis."""
+    """One device's rows over a time range with their status: valid,
+    filled, missing or quarantined.  Without ``turbine_id`` the device with
+    the most valid readings is shown.  A literal device id is a filter on
+    a key of every shuffle, so Catalyst pushes it below deduplication and
+    the gap analysis."""
     lay = _layers(spark, root)
+    device = F.lit(turbine_id) if turbine_id is not None else busiest_device(lay.valid)
     lo = F.lit(from_ts).cast("timestamp")
     hi = F.lit(to_ts).cast("timestamp")
-    in_range = (F.col("turbine_id") == F.lit(turbine_id)) & F.col("timestamp").between(lo, hi)
+    in_range = (F.col("turbine_id") == device) & F.col("timestamp").between(lo, hi)
     imp = lay.imputed.filter(in_range).select(
         *SERIES, "timestamp",
         F.when(~F.col("is_missing_row"), F.lit("valid"))
