@@ -22,7 +22,7 @@ from . import layers as L
 # Fixed stamp values used when a job is run without explicit ones, so that
 # reruns over the same input give identical tables.
 DEFAULT_RUN_ID = "00000000-0000-4000-8000-000000000000"
-DEFAULT_SNAPSHOT_TS = _dt.datetime(2025, 1, 1, 0, 0, 0)
+DEFAULT_SNAPSHOT_TS = _dt.datetime(2025, 1, 1, tzinfo=_dt.timezone.utc)
 
 
 def layers_for(spark: SparkSession, root: str, shared: bool = True) -> L.Layers:

@@ -47,7 +47,7 @@ TABLE_COMMENTS = {
     "gold_quality": "Valid, quarantined and missing counts per farm and day",
 }
 DEFAULT_RUN_ID = "00000000-0000-4000-8000-000000000000"
-DEFAULT_SNAPSHOT_TS = _dt.datetime(2025, 1, 1, 0, 0, 0)
+DEFAULT_SNAPSHOT_TS = _dt.datetime(2025, 1, 1, tzinfo=_dt.timezone.utc)
 
 
 def default_target(spark: SparkSession) -> str:

@@ -315,8 +315,8 @@ def busiest_device(valid: DataFrame) -> Column:
 
 
 def device_timeline(spark: SparkSession, root: str, turbine_id: str | None = None,
-                    from_ts: _dt.datetime = _dt.datetime(1970, 1, 1),
-                    to_ts: _dt.datetime = _dt.datetime(2100, 1, 1)) -> DataFrame:
+                    from_ts: _dt.datetime = _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc),
+                    to_ts: _dt.datetime = _dt.datetime(2100, 1, 1, tzinfo=_dt.timezone.utc)) -> DataFrame:
     """One device's rows over a time range with their status: valid,
     filled, missing or quarantined.  Without ``turbine_id`` the device with
     the most valid readings is shown.  A literal device id is a filter on
