@@ -328,6 +328,14 @@ SELECT data_group, "date", 'valid_power_output_range', count(*) FILTER (WHERE NO
        count(*) FROM checks GROUP BY ALL"""
 
 
+FARM_DAILY_ENERGY_SQL = _with(*SILVER) + """
+SELECT data_group, CAST(hour_start AS DATE) AS "date", count(DISTINCT turbine_id) AS device_count,
+       count(*) AS device_hours, sum(mw) AS energy_mwh
+FROM (SELECT data_group, turbine_id, date_trunc('hour', "timestamp") AS hour_start, avg(power_output) AS mw
+      FROM valid GROUP BY ALL)
+GROUP BY ALL"""
+
+
 def reports() -> dict[str, str]:
     return {
         "series_completeness": SERIES_COMPLETENESS_SQL,
@@ -360,4 +368,5 @@ def reports() -> dict[str, str]:
         "farm_daily_power": FARM_DAILY_POWER_SQL,
         "capacity_factor_daily": CAPACITY_FACTOR_DAILY_SQL,
         "expectation_metrics_by_day": EXPECTATION_METRICS_BY_DAY_SQL,
+        "farm_daily_energy": FARM_DAILY_ENERGY_SQL,
     }

@@ -493,3 +493,19 @@ def capacity_factor_daily(spark: SparkSession, root: str) -> DataFrame:
     cf = F.when((F.col("rated_power_mw").isNotNull()) & (F.col("rated_power_mw") != 0),
                 F.col("avg_power") / F.col("rated_power_mw"))
     return out.select(*DAY, "avg_power", "rated_power_mw", cf.alias("capacity_factor"))
+
+
+def farm_daily_energy(spark: SparkSession, root: str) -> DataFrame:
+    """Energy produced per farm and UTC day, in MWh: each device's mean
+    power over a clock hour counts as that hour's energy, summed over the
+    device-hours with valid readings (hours without any are not
+    estimated).  Two partial aggregates: per device-hour, then per farm-day."""
+    valid = _layers(spark, root, shared=False).valid
+    hourly = valid.groupBy(*SERIES, utc_truncate("timestamp", 3600).alias("hour_start")).agg(
+        F.avg("power_output").alias("mw")
+    )
+    return hourly.groupBy("data_group", utc_date("hour_start").alias("date")).agg(
+        F.count_distinct("turbine_id").cast("bigint").alias("device_count"),
+        F.count(F.lit(1)).cast("bigint").alias("device_hours"),
+        F.sum("mw").alias("energy_mwh"),
+    )
