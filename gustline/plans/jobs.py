@@ -11,7 +11,6 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..functions.rules import TELEMETRY_EXPECTATIONS
 from ..operators import gaps, quality
