@@ -8,8 +8,8 @@ on the raw readings:
 
 1. ``observed_bounds``: one partial aggregate per series-day.
 2. ``slot_summary``: readings are placed on their series-day's grid (an
-   equi-join with the bounds, which AQE broadcasts when the bounds are
-   small and splits when a day is skewed) and reduced, by partial
+   equi-join with the bounds in which days with very many readings are
+   joined by broadcast, see ``joins.join_per_key``) and reduced, by partial
    aggregation, to one row per occupied slot interval: whether a reading
    sits exactly on the slot, and the latest reading in
    ``[slot, next slot)``.
@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from ..functions.parse import MICROS_PER_SECOND, epoch_micros
 from ..series import TELEMETRY, SeriesSpec
+from .joins import join_per_key
 
 SLOT = "slot"
 
@@ -58,17 +59,19 @@ def place_on_grid(valid: DataFrame, bounds: DataFrame, spec: SeriesSpec = TELEME
     """Readings with the index of the grid slot at or before them and a flag
     telling whether they sit exactly on that slot."""
     step = _step_micros(spec)
-    anchors = bounds.select(*_keys(spec.day_keys), F.col("min_ts").alias("__anchor"))
+    anchors = bounds.select(
+        *_keys(spec.day_keys), F.col("min_ts").alias("__anchor"), F.col("reading_count").alias("__n")
+    )
     offset = f"(unix_micros(`{spec.time}`) - unix_micros(`__anchor`))"
     return (
-        valid.join(anchors, list(spec.day_keys), "inner")
+        join_per_key(valid, anchors, spec.day_keys, "__n")
         .withColumns(
             {
                 SLOT: F.expr(f"CAST({offset} DIV {step} AS INT)"),
                 "__on_slot": F.expr(f"{offset} % {step} = 0"),
             }
         )
-        .drop("__anchor")
+        .drop("__anchor", "__n")
     )
 
 

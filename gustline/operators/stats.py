@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .joins import join_per_key
+
 
 def _keys(cols: tuple[str, ...]) -> list[Column]:
     return [F.col(c) for c in cols]
@@ -42,15 +44,18 @@ def outlier_flag(value: Column | str, mean: Column | str, std: Column | str,
     )
 
 
-def with_group_stats(df: DataFrame, stats: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+def with_group_stats(df: DataFrame, stats: DataFrame, keys: tuple[str, ...],
+                     count_col: str | None = None) -> DataFrame:
     """Attach each row's group statistics by an equi-join on the keys.
 
     The statistics were reduced by a partial aggregate, so the only wide
-    step is this join: Spark broadcasts the statistics when they are small
-    and otherwise shuffles both sides, where adaptive execution splits a
-    skewed group across tasks.
+    step is this join.  With ``count_col`` (the group's row count) groups
+    with very many rows are joined by broadcast and the rest by shuffle
+    (``joins.join_per_key``), so one hot group never lands in one task.
     """
-    return df.join(stats, list(keys), "inner")
+    if count_col is None:
+        return df.join(stats, list(keys), "inner")
+    return join_per_key(df, stats, keys, count_col)
 
 
 def count_flags(flagged: DataFrame, keys: tuple[str, ...], flag: str = "is_anomaly",

@@ -179,7 +179,7 @@ class Layers:
     @cached_property
     def flagged(self) -> DataFrame:
         """Imputed rows with their day's statistics and the anomaly flag."""
-        joined = stats.with_group_stats(self.imputed, self.day_stats, self.spec.day_keys)
+        joined = stats.with_group_stats(self.imputed, self.day_stats, self.spec.day_keys, "reading_count")
         return joined.withColumn(
             "is_anomaly", stats.outlier_flag("power_output", "avg_power", "std_power", self.sigmas)
         )

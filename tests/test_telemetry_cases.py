@@ -255,3 +255,17 @@ def test_grid_fill_equals_window_fill(spark, small):
     densified = lay.valid.unionByName(holes)
     by_window = gaps.fill_short_gaps(densified, per_day=True).select(*IMPUTED_COLUMNS)
     assert sorted(map(str, by_window.collect())) == sorted(map(str, lay.imputed.collect()))
+
+
+def test_join_per_key_equals_plain_join(spark):
+    from pyspark.sql import functions as F
+
+    from gustline.operators.joins import join_per_key
+
+    rows = spark.createDataFrame([(k, i) for k, n in (("a", 5), ("b", 1), ("c", 3)) for i in range(n)]
+                                 + [(None, 9)], "k string, v int")
+    per_key = rows.groupBy("k").agg(F.count(F.lit(1)).alias("n"), F.max("v").alias("top"))
+    plain = rows.join(per_key, ["k"], "inner")
+    split = join_per_key(rows, per_key, ("k",), "n", hot_rows=2)
+    assert sorted(map(tuple, split.select(*plain.columns).collect())) == sorted(map(tuple, plain.collect()))
+    assert "BroadcastHashJoin" in split._jdf.queryExecution().executedPlan().toString()
