@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gustline.llm.bit_join import rows_with_keys
 from gustline.llm.components import connected_components
 from gustline.llm.scratch import stored
 from gustline.llm.shingle_join import compared, word_sets
@@ -101,7 +102,7 @@ def repeated_paragraphs(documents: DataFrame, words: int = 5, percent: int = 80,
               .join(distinct.select("digest", "place"), "digest")
               .groupBy("place.doc_id", "place.text_id")
               .agg(F.collect_list(F.struct(F.col("digest").alias("doc"), "place.line")).alias("lines")))
-    lines = docs.join(wanted, ["doc_id", "text_id"])
+    lines = rows_with_keys(docs, wanted, "doc_id", "text_id")
     lines = lines.select(F.split("text", "\n").alias("parts"), F.explode("lines").alias("at"))
     lines = lines.select("at.doc", F.get("parts", F.col("at.line")).alias("text"))
 

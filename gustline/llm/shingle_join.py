@@ -6,7 +6,7 @@ The join reads set relations to skip work:
   linked sets always share one).  The index keeps lists held by at least two
   different sets, with set size and position, so whole blocks of a list whose
   sizes or positions rule a link out are never paired.
-* Within a list, each set is first compared with one leader.  The answers of
+* Within a list, each set is first compared with a few leaders.  The answers of
   sets highly similar to a leader follow from the leader's: sets linked
   through it need no further comparison, and the known distances bound, by the
   triangle inequality, which of the remaining pairs can link at all.
@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gustline.llm.bit_join import rows_with_keys
 from gustline.llm.components import connected_components
 from gustline.llm.scratch import stored
 from gustline.llm.text_map import raw_texts, text_rows, text_slices, with_text_columns
@@ -33,7 +34,11 @@ from gustline.llm.word_hash import mix, shingle_sets, split_words
 #: At most so many frequent shingles are sorted behind all others.
 FREQUENT_SHINGLES = 1 << 20
 #: Shingles are counted in runs of about this many before Spark sums them up.
-COUNT_RUN = 2_000_000
+COUNT_RUN = 4_000_000
+#: Bits of a set's parity sketch: bit i is whether an odd number of its shingles fall on i.
+SKETCH_BITS = 512
+#: Leaders that each set is compared with first.
+LEADERS = 3
 
 
 def word_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
@@ -47,23 +52,29 @@ def _set_id(shingles: np.ndarray) -> int | None:
     return int((mix(shingles + np.uint64(len(shingles)))).sum(dtype=np.uint64).view(np.int64))
 
 
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    odd = np.bincount((shingles % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def shingle_profile(docs: DataFrame, words: int = 5) -> DataFrame:
-    """``n_shingles`` and ``set_id`` (equal for equal sets, null for a document
-    without words) of every document, in place of its text."""
+    """``n_shingles``, ``set_id`` (equal for equal sets, null for a document
+    without words) and ``sketch`` of every document, in place of its text."""
 
     def profile(texts: pa.Array) -> dict[str, object]:
         sets = word_sets(texts, words)
         return {"n_shingles": pa.array([len(s) for s in sets], pa.int64()),
-                "set_id": pa.array([_set_id(s) for s in sets], pa.int64())}
+                "set_id": pa.array([_set_id(s) for s in sets], pa.int64()),
+                "sketch": [_sketch(s) for s in sets]}
 
-    return with_text_columns(docs, profile, "n_shingles long, set_id long").drop("text")
+    return with_text_columns(docs, profile, "n_shingles long, set_id long, sketch array<long>").drop("text")
 
 
 def frequent_shingles(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
     """The most frequent shingles, in sorted order, and their rough counts.
 
-    Every document is counted; a shingle met only once or twice in a run of
-    documents is left out there.  The counts only order the shingles, so they
+    Every document is counted; a shingle met only once in a run of documents
+    is left out there.  The counts only order the shingles, so they
     bear on speed and not on the result.
     """
 
@@ -73,7 +84,7 @@ def frequent_shingles(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarr
 
         def flush() -> pa.RecordBatch:
             found, times = np.unique(np.concatenate(held), return_counts=True)
-            many = times >= 3
+            many = times >= 2
             return pa.RecordBatch.from_arrays(
                 [pa.array(found[many].view(np.int64)), pa.array(times[many].astype(np.int64))],
                 names=["shingle", "n"])
@@ -199,31 +210,61 @@ def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .select("a", "b", both.alias("both"), (F.size("s") + F.size("t") - both).alias("either")))
 
 
+def _compared_documents(docs: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
+    """``compared`` for pairs of document ids, whose sets are read from the texts."""
+
+    def shingles(texts: pa.Array) -> dict[str, object]:
+        return {"shingles": [s.view(np.int64) for s in word_sets(texts, words)]}
+
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    sets = with_text_columns(rows_with_keys(docs.select("doc_id", "text"), ids, "doc_id"), shingles, "shingles array<long>")
+    return compared(pairs, stored(sets.select(F.col("doc_id").alias("doc"), "shingles"), "whole-sets"))
+
+
 def _leaders(lists: DataFrame, percent: int) -> DataFrame:
-    """Adds to each index entry one leader among the sets of similar size in
-    its list; the choice is the same in every list that holds the same sets."""
+    """Adds to each index entry leaders among the sets of similar size in its
+    list: the one that shares most entries with other sets (the original of
+    many edited copies, say), and some that any list of the same sets agrees on."""
+    shared = (lists.withColumn("held", F.count(F.lit(1)).over(Window.partitionBy("shingle")))
+              .groupBy("doc").agg(F.sum("held").alias("weight")))
     block = Window.partitionBy("shingle", F.floor(F.log("n") / -math.log(percent / 100)))
-    return lists.withColumn("lead", F.min(F.struct(F.xxhash64("doc").alias("h"), "doc", "n", "position")).over(block))
+    rank = [F.col("weight"), *(F.xxhash64("doc", F.lit(k)) for k in range(LEADERS - 1))]
+    lead = [F.max(F.struct(r.alias("rank"), "doc", "n", "position")).over(block) for r in rank]
+    return lists.join(shared, "doc").withColumn("leads", F.array(*lead)).drop("weight")
+
+
+def _sketches_allow(percent: int, size: str) -> Column:
+    """Whether two sets can be similar by their sketches: each bit in which
+    these differ stands for at least one shingle that only one set has."""
+    differ = sum((F.bit_count(F.get("a.sketch", F.lit(i)).bitwiseXOR(F.get("b.sketch", F.lit(i))))
+                  for i in range(SKETCH_BITS // 64)), F.lit(0))
+    n = F.col(f"a.{size}") + F.col(f"b.{size}")
+    return F.coalesce((n - differ) * (100 + percent) >= n * 2 * percent, F.lit(True))
 
 
-def _across(lists: DataFrame, percent: int) -> DataFrame:
+def _across(lists: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets of different components that may still link.
 
     Lists are cut into blocks of one component; blocks are paired and skipped
-    by their sizes and positions before any of their entries are.
+    by their sizes, positions and sketches before any of their entries are.
     """
+    held = Window.partitionBy("shingle")
+    lists = stored(lists.withColumns({"first": F.min("component").over(held), "last": F.max("component").over(held)})
+                   .where("first <> last").drop("first", "last"), "open-lists")
     blocks = (lists.groupBy("shingle", "component")
-              .agg(F.min("n").alias("low"), F.max("n").alias("high"),
-                   F.max(F.col("n") - F.col("position")).alias("rest")))
+              .agg(F.min("n").alias("low"), F.max("n").alias("high"), F.max(F.col("n") - F.col("position")).alias("rest"),
+                   F.when(F.min("doc") == F.max("doc"), F.min("doc")).alias("doc"))
+              .join(sketches, "doc", "left"))
     a, b = blocks.alias("a"), blocks.alias("b")
     met = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") < F.col("b.component"))
                  & (F.col("a.high") * 100 >= F.col("b.low") * percent)
                  & (F.col("b.high") * 100 >= F.col("a.low") * percent)
-                 & (F.least("a.rest", "b.rest") * (100 + percent)
-                    >= (F.col("a.low") + F.col("b.low")) * percent))
+                 & (F.least("a.rest", "b.rest") * (100 + percent) >= (F.col("a.low") + F.col("b.low")) * percent)
+                 & _sketches_allow(percent, "low"))
     met = met.select("a.shingle", F.col("a.component").alias("ca"), F.col("b.component").alias("cb"))
-    a = lists.select("shingle", F.col("component").alias("ca"), F.struct("doc", "n", "position", "leader", "far").alias("a"))
-    b = lists.select("shingle", F.col("component").alias("cb"), F.struct("doc", "n", "position", "leader", "far").alias("b"))
+    entry = F.struct("doc", "n", "position", "leader", "far")
+    a = lists.select("shingle", F.col("component").alias("ca"), entry.alias("a"))
+    b = lists.select("shingle", F.col("component").alias("cb"), entry.alias("b"))
     near = ((F.col("a.leader") != F.col("b.leader")) | F.col("a.far").isNull() | F.col("b.far").isNull()
             | (F.abs(F.col("a.far") - F.col("b.far")) <= 1 - percent / 100 + 1e-9))
     return (met.join(a, ["shingle", "ca"]).join(b, ["shingle", "cb"]).where(_can_link(percent) & near)
@@ -250,41 +291,40 @@ def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80,
 
     Null and blank texts have no shingles and link with nothing.  Documents
     that repeat an id each get a row.  Rows without an id take part, but name
-    no component while another row of theirs has an id.
+    no component while another row of theirs has an id.  Rows of one id share
+    its links.
     """
     docs = text_rows(documents, key, text).withColumn("text_id", F.xxhash64("text"))
     profile = stored(shingle_profile(docs, words), "profile")
-    sets = stored(profile.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc"))
-                  .where("doc is not null"), "sets")
-    lists = _shared_lists(_prefixes(docs, words, percent)).join(sets, "set_id").drop("set_id")
-    lists = stored(_leaders(lists, percent), "lists")
-
-    def shingles(texts: pa.Array) -> dict[str, object]:
-        found = word_sets(texts, words)
-        return {"shingles": pa.ListArray.from_arrays(
-            pa.array(np.concatenate(([0], np.cumsum([len(s) for s in found]))).astype(np.int32)),
-            pa.array(np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64)))}
-
-    listed = lists.select(F.col("doc").alias("doc_id")).distinct()
-    whole = with_text_columns(docs.drop("text_id").join(listed, "doc_id", "left_semi"), shingles, "shingles array<long>")
-    whole = stored(whole.select(F.col("doc_id").alias("doc"), "shingles"), "whole-sets")
+    sets = stored(profile.where("set_id is not null").groupBy("set_id")
+                  .agg(F.min("doc_id").alias("doc"), F.min("sketch").alias("sketch")).where("doc is not null"), "sets")
+    sketches = sets.groupBy("doc").agg(F.when(F.count(F.lit(1)) == 1, F.min("sketch")).alias("sketch"))
+    lists = _shared_lists(_prefixes(docs, words, percent)).join(sets.drop("sketch"), "set_id").drop("set_id")
+    lists = _leaders(stored(lists, "lists"), percent)
 
     linked = F.col("both") * 100 >= F.col("either") * percent
-    led = (lists.select(F.struct("doc", "n", "position").alias("a"), F.col("lead").alias("b"))
+    led = (lists.select(F.struct("doc", "n", "position").alias("a"), F.explode("leads").alias("b"))
            .where((F.col("a.doc") != F.col("b.doc")) & _can_link(percent))
-           .select(F.col("a.doc").alias("a"), F.col("b.doc").alias("b")).distinct())
-    answers = stored(compared(led, whole), "answers")
+           .select(F.col("a.doc").alias("a"), F.col("b.doc").alias("b"), F.col("a.n").alias("m"), F.col("b.n").alias("n"))
+           .distinct()
+           .join(sketches.select(F.col("doc").alias("a"), F.col("sketch").alias("s")), "a")
+           .join(sketches.select(F.col("doc").alias("b"), F.col("sketch").alias("t")), "b")
+           .select(F.struct(F.col("a").alias("doc"), F.col("m").alias("n"), F.col("s").alias("sketch")).alias("a"),
+                   F.struct(F.col("b").alias("doc"), "n", F.col("t").alias("sketch")).alias("b"))
+           .where(_sketches_allow(percent, "n")).select(F.col("a.doc").alias("a"), F.col("b.doc").alias("b")))
+    answers = stored(_compared_documents(docs, stored(led, "led"), words), "answers")
     groups = stored(connected_components(answers.where(linked).select("a", "b")), "groups")
 
     known = answers.select(F.col("a").alias("doc"), F.col("b").alias("leader"),
                            (1 - F.col("both") / F.col("either")).alias("far"))
-    rest = (lists.select("shingle", "doc", "n", "position", F.col("lead.doc").alias("leader"))
+    rest = (lists.select("shingle", "doc", "n", "position", F.col("leads")[0]["doc"].alias("leader"))
             .join(groups.withColumnRenamed("node", "doc"), "doc", "left")
             .join(known, ["doc", "leader"], "left")
             .withColumn("component", F.coalesce("component", "doc"))
             .withColumn("far", F.when(F.col("doc") == F.col("leader"), 0.0).otherwise(F.col("far"))))
-    more = compared(_across(stored(rest, "rest"), percent), whole).where(linked).select("a", "b")
+    open_pairs = stored(_across(rest, sketches, percent), "open-pairs")
+    more = _compared_documents(docs, open_pairs, words).where(linked).select("a", "b")
     links = answers.where(linked).select("a", "b").unionByName(more)
     groups = stored(connected_components(links), "groups").withColumnRenamed("node", "doc")
-    return (profile.join(sets, "set_id", "left").join(groups, "doc", "left")
+    return (profile.join(sets.drop("sketch"), "set_id", "left").join(groups, "doc", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc", "doc_id").alias("component_id"), "text_id"))
