@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 # hours:minutes with optional seconds and fraction.  Groups: year, month,
 # day, hour, minute, second, fraction.
 ISO_LOCAL_DATETIME = (
-    r"^(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d+))?)?)?$"
+    r"^(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d+))?)?)?\z"
 )
 
 # Not-a-number spelled in any case.
@@ -31,7 +31,7 @@ def _as_col(c: Column | str) -> Column:
 
 
 def _digits(text: Column, pos: int, length: int) -> Column:
-    return F.substring(text, pos, length).cast("int")
+    return F.substring(text, pos, length).try_cast("int")
 
 
 def parse_utc_timestamp(text: Column | str) -> Column:
@@ -52,7 +52,7 @@ def parse_utc_timestamp(text: Column | str) -> Column:
     minute = F.when(n >= 16, _digits(text, 15, 2)).otherwise(F.lit(0))
     second = F.when(n >= 19, _digits(text, 18, 2)).otherwise(F.lit(0))
     fraction = F.when(n >= 21, F.rpad(F.substring(text, 21, 6), 6, "0")).otherwise(F.lit("000000"))
-    secs = F.concat_ws(".", second.cast("string"), fraction).cast("decimal(8,6)")
+    secs = F.concat_ws(".", second.cast("string"), fraction).try_cast("decimal(8,6)")
     made = F.try_make_timestamp(
         _digits(text, 1, 4), _digits(text, 6, 2), _digits(text, 9, 2), hour, minute, secs, F.lit("UTC")
     )
@@ -87,11 +87,15 @@ def epoch_micros(ts: Column | str) -> Column:
     return F.unix_micros(_as_col(ts))
 
 
+def floor_div(value: Column, unit: int) -> Column:
+    """Whole number of units at or below ``value``, exact for any long."""
+    return F.call_function("div", value - F.pmod(value, F.lit(unit)), F.lit(unit))
+
+
 def utc_date(ts: Column | str) -> Column:
     """Calendar date of an instant in UTC, whatever the session time zone."""
-    micros = epoch_micros(ts)
     return F.date_from_unix_date(
-        F.floor(micros / F.lit(MICROS_PER_SECOND * SECONDS_PER_DAY)).cast("int")
+        floor_div(epoch_micros(ts), MICROS_PER_SECOND * SECONDS_PER_DAY).cast("int")
     )
 
 
@@ -102,7 +106,7 @@ def utc_truncate(ts: Column | str, seconds: int) -> Column:
     """
     unit = seconds * MICROS_PER_SECOND
     micros = epoch_micros(ts)
-    return F.timestamp_micros(F.floor(micros / F.lit(unit)) * F.lit(unit))
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(unit)))
 
 
 def local_date(ts: Column | str, zone: Column | str) -> Column:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .stats import bounded_mean
+
 from .stats import outlier_flag
 
 
@@ -20,7 +22,7 @@ def curve_baseline(df: DataFrame, key: str = "turbine_id", speed: str = "wind_sp
     """Power statistics per device and speed bin (one partial aggregate)."""
     return df.groupBy(F.col(key), speed_bin(speed, bin_width).alias("speed_bin")).agg(
         F.count(F.lit(1)).cast("bigint").alias("reading_count"),
-        F.avg(power).alias("avg_power"),
+        bounded_mean(power).alias("avg_power"),
         F.stddev_samp(power).alias("std_power"),
         F.min(power).alias("min_power"),
         F.max(power).alias("max_power"),

@@ -29,7 +29,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.parse import MICROS_PER_SECOND, epoch_micros
+from ..functions.parse import MICROS_PER_SECOND, epoch_micros, floor_div
 from ..series import TELEMETRY, SeriesSpec
 from .joins import join_per_key
 
@@ -263,7 +263,7 @@ def gaps_between_readings(valid: DataFrame, spec: SeriesSpec = TELEMETRY) -> Dat
     """
     step = _step_micros(spec)
     buckets = valid.groupBy(
-        *_keys(spec.keys), F.expr(f"unix_micros(`{spec.time}`) DIV {step}").alias("__bucket")
+        *_keys(spec.keys), floor_div(epoch_micros(spec.time), step).alias("__bucket")
     ).agg(F.min(spec.time).alias("__first"), F.max(spec.time).alias("__last"))
     w = Window.partitionBy(*_keys(spec.keys)).orderBy(F.col("__bucket"))
     pairs = buckets.select(
@@ -273,49 +273,3 @@ def gaps_between_readings(valid: DataFrame, spec: SeriesSpec = TELEMETRY) -> Dat
     ).filter(F.col("gap_after").isNotNull())
     micros = epoch_micros("gap_before") - epoch_micros("gap_after")
     return pairs.withColumn("__gap_micros", micros).filter(F.col("__gap_micros") > F.lit(step))
-
-
-def fill_short_gaps(df: DataFrame, spec: SeriesSpec = TELEMETRY, max_gap_steps: int = 3,
-                    per_day: bool = False) -> DataFrame:
-    """Forward-fill runs of placeholder rows in a frame that already has them.
-
-    A row is a placeholder (``is_missing_row``) when all its measures are
-    NULL; rows with only some measures NULL are real and left alone.  Within
-    a series in time order, a run is a maximal stretch of placeholders; a
-    run of at most ``max_gap_steps`` rows that has a real row before it
-    takes each measure's latest non-NULL value, and ``is_imputed`` marks
-    exactly the rows that received a value.  ``max_gap_steps`` counts rows,
-    not time.
-
-    This is the form for frames built elsewhere.  With ``per_day`` the
-    windows are partitioned by series-day, which bounds a task by one
-    device-day and is exact when no run crosses midnight (true for the grid
-    placeholders of the layered tables); otherwise by series.
-    """
-    keys = [*spec.keys, spec.date] if per_day else list(spec.keys)
-    missing = F.lit(True)
-    for m in spec.measures:
-        missing = missing & F.col(m).isNull()
-    marked = df.withColumn("is_missing_row", missing)
-    ordered = Window.partitionBy(*_keys(tuple(keys))).orderBy(F.col(spec.time)).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    with_run = marked.withColumns(
-        {
-            "__run": F.count_if(~F.col("is_missing_row")).over(ordered),
-            **{f"__last_{m}": F.last(m, ignorenulls=True).over(ordered) for m in spec.measures},
-        }
-    )
-    run = Window.partitionBy(*_keys(tuple(keys)), F.col("__run"))
-    sized = with_run.withColumn("__size", F.count_if("is_missing_row").over(run))
-    fill = F.col("is_missing_row") & (F.col("__run") >= 1) & (F.col("__size") <= max_gap_steps)
-    carried = F.lit(False)
-    for m in spec.measures:
-        carried = carried | F.col(f"__last_{m}").isNotNull()
-    out = sized.withColumns(
-        {
-            **{m: F.when(fill, F.col(f"__last_{m}")).otherwise(F.col(m)) for m in spec.measures},
-            "is_imputed": fill & carried,
-        }
-    )
-    return out.drop("__run", "__size", *[f"__last_{m}" for m in spec.measures])

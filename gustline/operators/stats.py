@@ -12,6 +12,12 @@ def _keys(cols: tuple[str, ...]) -> list[Column]:
     return [F.col(c) for c in cols]
 
 
+def bounded_mean(value: Column) -> Column:
+    """Mean kept within the values' range, which rounding can leave: equal
+    values have exactly that value as their mean."""
+    return F.least(F.greatest(F.avg(value), F.min(value)), F.max(value))
+
+
 def summarize(df: DataFrame, keys: tuple[str, ...], measure: str,
               prefix: str = "", suffix: str = "_power",
               count_name: str = "reading_count") -> DataFrame:
@@ -23,7 +29,7 @@ def summarize(df: DataFrame, keys: tuple[str, ...], measure: str,
     return df.groupBy(*keys).agg(
         F.min(m).alias(f"{prefix}min{suffix}"),
         F.max(m).alias(f"{prefix}max{suffix}"),
-        F.avg(m).alias(f"{prefix}avg{suffix}"),
+        bounded_mean(m).alias(f"{prefix}avg{suffix}"),
         F.stddev_samp(m).alias(f"{prefix}std{suffix}"),
         F.count(F.lit(1)).cast("bigint").alias(count_name),
     )

@@ -9,13 +9,14 @@ collected to the driver.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.rules import TELEMETRY_EXPECTATIONS
 from ..operators import gaps, quality
 from ..series import TELEMETRY
-from ..sources.tables import landed_lines
+from ..sources.tables import landed_lines, shared_dir, write_table
 from . import layers as L
 
 # Fixed stamp values used when a job is run without explicit ones, so that
@@ -31,12 +32,21 @@ def layers_for(spark: SparkSession, root: str, shared: bool = True) -> L.Layers:
     return L.Layers(landed_lines(spark, root), checkpoint=L.SHARED if shared else ())
 
 
+def _published(table: DataFrame, name: str, target: str | None) -> DataFrame:
+    """Write a table and return the stored one.  It replaces what ``target``
+    holds; without a target it goes to a new folder below the shared one."""
+    path = target or f"{shared_dir(table.sparkSession).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    write_table(table, path)
+    return table.sparkSession.read.parquet(path)
+
+
 # -- bronze ---------------------------------------------------------------
 
 def bronze_snapshot(spark: SparkSession, root: str, run_id: str = DEFAULT_RUN_ID,
-                    snapshot_ts: _dt.datetime = DEFAULT_SNAPSHOT_TS) -> DataFrame:
+                    snapshot_ts: _dt.datetime = DEFAULT_SNAPSHOT_TS,
+                    target: str | None = None) -> DataFrame:
     """Every landed line with its farm id from the path and one run stamp."""
-    return L.bronze(landed_lines(spark, root), run_id, snapshot_ts)
+    return _published(L.bronze(landed_lines(spark, root), run_id, snapshot_ts), "bronze_snapshot", target)
 
 
 def bronze_snapshot_per_row_ids(spark: SparkSession, root: str) -> DataFrame:
@@ -56,14 +66,14 @@ def deduplicated_readings(spark: SparkSession, root: str) -> DataFrame:
     return layers_for(spark, root, shared=False).deduplicated
 
 
-def silver_valid(spark: SparkSession, root: str) -> DataFrame:
+def silver_valid(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Deduplicated readings that break none of the eleven rules."""
-    return layers_for(spark, root, shared=False).valid
+    return _published(layers_for(spark, root, shared=False).valid, "silver_valid", target)
 
 
-def silver_quarantine(spark: SparkSession, root: str) -> DataFrame:
+def silver_quarantine(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Deduplicated readings that break a rule, with the first one broken."""
-    return layers_for(spark, root, shared=False).quarantine
+    return _published(layers_for(spark, root, shared=False).quarantine, "silver_quarantine", target)
 
 
 def silver_valid_as_coded(spark: SparkSession, root: str) -> DataFrame:
@@ -85,31 +95,31 @@ def expectation_metrics_by_day(spark: SparkSession, root: str) -> DataFrame:
     return m.select("data_group", "date", "expectation", "failed", "total")
 
 
-def silver_missing(spark: SparkSession, root: str) -> DataFrame:
+def silver_missing(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Hourly slots with no valid reading inside each device-day's range."""
-    return layers_for(spark, root).missing
+    return _published(layers_for(spark, root).missing, "silver_missing", target)
 
 
-def silver_imputed(spark: SparkSession, root: str) -> DataFrame:
+def silver_imputed(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Valid readings plus placeholders, runs of up to three filled."""
-    return L.Layers(landed_lines(spark, root), checkpoint=("tagged",)).imputed
+    return _published(L.Layers(landed_lines(spark, root), checkpoint=("tagged",)).imputed, "silver_imputed", target)
 
 
 # -- gold -----------------------------------------------------------------
 
-def gold_summary(spark: SparkSession, root: str) -> DataFrame:
+def gold_summary(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Daily power statistics and anomaly count over the imputed readings."""
-    return layers_for(spark, root).summary
+    return _published(layers_for(spark, root).summary, "gold_summary", target)
 
 
-def gold_anomalies(spark: SparkSession, root: str) -> DataFrame:
+def gold_anomalies(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Imputed readings more than two standard deviations from their day's mean."""
-    return layers_for(spark, root).anomalies
+    return _published(layers_for(spark, root).anomalies, "gold_anomalies", target)
 
 
-def gold_quality(spark: SparkSession, root: str) -> DataFrame:
+def gold_quality(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Valid, quarantined and missing counts per farm and day."""
-    return layers_for(spark, root).quality
+    return _published(layers_for(spark, root).quality, "gold_quality", target)
 
 
 # -- gap analysis ----------------------------------------------------------

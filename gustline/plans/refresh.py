@@ -16,6 +16,7 @@ rebuilds everything and two runs over the same input give the same tables.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -51,7 +52,8 @@ DEFAULT_SNAPSHOT_TS = _dt.datetime(2025, 1, 1, tzinfo=_dt.timezone.utc)
 
 
 def default_target(spark: SparkSession) -> str:
-    return f"{shared_dir(spark).rstrip('/')}/telemetry_tables"
+    """A new folder for the tables of one run."""
+    return f"{shared_dir(spark).rstrip('/')}/telemetry_tables-{uuid.uuid4().hex}"
 
 
 def refresh_tables(spark: SparkSession, lines: DataFrame, target: str,
@@ -162,14 +164,27 @@ def refresh_as_of_cutoff(spark: SparkSession, root: str,
 def late_line_impact(spark: SparkSession, root: str,
                      cutoff: _dt.datetime | None = None) -> DataFrame:
     """Device-day summaries added, removed or changed by the lines appended
-    after ``cutoff``: a full outer join of the summary before and after."""
+    after ``cutoff``: a full outer join of the summary before and after.
+
+    Only devices with a later line are rebuilt.  Days whose readings hold the
+    same power values in both versions are left out, since their statistics
+    can differ by rounding alone."""
     lines = landed_lines(spark, root)
-    before = L.Layers(lines.filter(F.col("appended_at") <= _cutoff_col(lines, cutoff)),
-                      checkpoint=L.SHARED).summary
-    after = L.Layers(lines, checkpoint=L.SHARED).summary
+    limit = _cutoff_col(lines, cutoff)
+    late = lines.filter(F.col("appended_at") > limit).select("turbine_id").distinct()
+    lines = lines.join(late, "turbine_id", "left_semi")
     keys = ["data_group", "turbine_id", "date"]
-    b = before.select(*keys, *[F.col(m).alias(f"{m}_before") for m in L.DAY_METRICS], F.lit(True).alias("__b"))
-    a = after.select(*keys, *[F.col(m).alias(f"{m}_after") for m in L.DAY_METRICS], F.lit(True).alias("__a"))
+
+    def summary(rows: DataFrame) -> DataFrame:
+        lay = L.Layers(rows, checkpoint=L.SHARED)
+        values = lay.imputed.groupBy(*keys).agg(
+            F.sum(F.xxhash64("power_output").cast("decimal(20,0)")).alias("power_values"))
+        return lay.summary.join(values, keys)
+
+    before, after = summary(lines.filter(F.col("appended_at") <= limit)), summary(lines)
+    compared = [*L.DAY_METRICS, "power_values"]
+    b = before.select(*keys, *[F.col(m).alias(f"{m}_before") for m in compared], F.lit(True).alias("__b"))
+    a = after.select(*keys, *[F.col(m).alias(f"{m}_after") for m in compared], F.lit(True).alias("__a"))
     joined = b.join(a, keys, "full")
     differs = F.lit(False)
     for m in L.DAY_METRICS:
@@ -177,7 +192,7 @@ def late_line_impact(spark: SparkSession, root: str,
     change = (
         F.when(F.col("__b").isNull(), F.lit("added"))
         .when(F.col("__a").isNull(), F.lit("removed"))
-        .when(differs, F.lit("changed"))
+        .when(differs & (F.col("power_values_before") != F.col("power_values_after")), F.lit("changed"))
     )
     return joined.withColumn("change", change).filter(F.col("change").isNotNull()).select(
         *keys, "change", "reading_count_before", "reading_count_after", "avg_power_before", "avg_power_after"

@@ -315,18 +315,20 @@ def busiest_device(valid: DataFrame) -> Column:
 
 
 def device_timeline(spark: SparkSession, root: str, turbine_id: str | None = None,
-                    from_ts: _dt.datetime = _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc),
-                    to_ts: _dt.datetime = _dt.datetime(2100, 1, 1, tzinfo=_dt.timezone.utc)) -> DataFrame:
+                    from_ts: _dt.datetime | None = None, to_ts: _dt.datetime | None = None) -> DataFrame:
     """One device's rows over a time range with their status: valid,
     filled, missing or quarantined.  Without ``turbine_id`` the device with
-    the most valid readings is shown.  A literal device id is a filter on
-    a key of every shuffle, so Catalyst pushes it below deduplication and
-    the gap analysis."""
-    lay = _layers(spark, root)
-    device = F.lit(turbine_id) if turbine_id is not None else busiest_device(lay.valid)
-    lo = F.lit(from_ts).cast("timestamp")
-    hi = F.lit(to_ts).cast("timestamp")
-    in_range = (F.col("turbine_id") == device) & F.col("timestamp").between(lo, hi)
+    the most valid readings is shown; a range end that is not given does not
+    bound it.  The landed lines are filtered by device first, so only that
+    device is deduplicated and filled."""
+    lines = landed_lines(spark, root)
+    device = F.lit(turbine_id) if turbine_id is not None else busiest_device(_layers(spark, root, shared=False).valid)
+    lay = Layers(lines.filter(F.col("turbine_id") == device), checkpoint=SHARED)
+    in_range = F.lit(True)
+    if from_ts is not None:
+        in_range = in_range & (F.col("timestamp") >= F.lit(from_ts).cast("timestamp"))
+    if to_ts is not None:
+        in_range = in_range & (F.col("timestamp") <= F.lit(to_ts).cast("timestamp"))
     imp = lay.imputed.filter(in_range).select(
         *SERIES, "timestamp",
         F.when(~F.col("is_missing_row"), F.lit("valid"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gustline.operators import gaps
+from gustline.operators.clip import sigma_clip
 from gustline.plans.layers import Layers
 
 LINE_SCHEMA = T.StructType(
@@ -221,40 +222,34 @@ def test_step_must_be_positive():
         TELEMETRY.with_step(0)
 
 
-def _densified(spark, rows):
-    schema = ("data_group string, turbine_id string, timestamp timestamp, wind_speed double, "
-              "wind_direction double, power_output double, date date")
-    data = [("1", "1", dt.datetime(2022, 3, 1, h), ws, wd, po, dt.date(2022, 3, 1)) for h, ws, wd, po in rows]
-    return spark.createDataFrame(data, schema)
+def test_short_gaps_are_filled_as_in_plain_python(spark):
+    hours = {0: 1.5, 2: 2.5, 6: 3.5, 11: 4.5}  # gaps of one, three and four slots
+    imputed = Layers(lines(spark, [reading(h, po=str(p)) for h, p in hours.items()])).imputed.collect()
+    want, last = {}, None
+    for hour in range(12):
+        last = hour if hour in hours else last
+        ahead = min(h for h in hours if h >= hour)
+        want[hour] = hours[last] if hour in hours or ahead - last - 1 <= 3 else None
+    assert {r.timestamp.hour: r.power_output for r in imputed} == want
 
 
-def test_fill_short_gaps_on_given_placeholders(spark):
-    df = _densified(spark, [(0, 10.0, 180.0, 3.0), (1, None, None, None), (2, None, None, None),
-                            (3, 11.0, 181.0, 3.5)])
-    out = {r.timestamp.hour: r for r in gaps.fill_short_gaps(df, max_gap_steps=3).collect()}
-    assert [h for h, r in out.items() if r.is_imputed] == [1, 2]
-    assert out[1].power_output == 3.0 and out[2].power_output == 3.0
+def test_equal_values_are_no_anomalies(spark):
+    lay = Layers(lines(spark, [reading(h, po="0.1") for h in range(3)]))
+    assert lay.anomalies.count() == 0
+    kept = sigma_clip(lay.valid, ("turbine_id",), "power_output").first()
+    assert (kept.kept_count, kept.clipped_mean) == (3, 0.1)
 
 
-def test_fill_short_gaps_edge_rows(spark):
-    df = _densified(spark, [(0, None, None, None), (1, 10.0, 180.0, None), (2, 10.0, 180.0, 2.0),
-                            (3, None, None, None), (4, None, None, None), (5, None, None, None),
-                            (6, None, None, None), (7, 1.0, 1.0, 1.0)])
-    out = {r.timestamp.hour: r for r in gaps.fill_short_gaps(df, max_gap_steps=3).collect()}
-    assert out[0].is_missing_row and not out[0].is_imputed and out[0].power_output is None
-    assert not out[1].is_missing_row and out[1].power_output is None
-    assert not any(out[h].is_imputed for h in (3, 4, 5, 6))
+def test_time_text_edges(spark):
+    rows = [(t, "T1", "1", "1", "1") for t in
+            ("2025-01-01 00:00:00\n", "2025-01-01 00:00:00.5\n", "9999-12-31 23:59:59.999999")]
+    out = Layers(lines(spark, rows)).typed.select(F.col("timestamp").isNull().alias("t"), F.col("date").cast("string").alias("d"))
+    assert sorted((r.t, r.d or "") for r in out.collect()) == [(False, "9999-12-31"), (True, ""), (True, "")]
 
 
-def test_grid_fill_equals_window_fill(spark, small):
-    from gustline.plans.layers import IMPUTED_COLUMNS
-    from gustline.sources.tables import landed_lines
-
-    lay = Layers(landed_lines(spark, small))
-    holes = gaps.placeholder_rows(lay.fill_plan, lay.valid, fill=False).drop("is_missing_row", "is_imputed")
-    densified = lay.valid.unionByName(holes)
-    by_window = gaps.fill_short_gaps(densified, per_day=True).select(*IMPUTED_COLUMNS)
-    assert sorted(map(str, by_window.collect())) == sorted(map(str, lay.imputed.collect()))
+def test_gap_across_the_epoch(spark):
+    rows = [("1969-12-31 23:10:00", "T1", "1", "1", "1"), ("1970-01-01 00:50:00", "T1", "1", "1", "1")]
+    assert gaps.gaps_between_readings(Layers(lines(spark, rows)).typed).count() == 1
 
 
 def test_join_per_key_equals_plain_join(spark):
