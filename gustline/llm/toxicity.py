@@ -115,10 +115,10 @@ class ToxicityModel:
         or not at all, so a match never lowers a score."""
         self.weights[:] = [-3.0, *[4.0] * len(PATTERNS)]
         x = np.log1p(patterns)
-        for _ in range(800):
+        for _ in range(800 if len(x) else 0):
             miss = toxic - self.scores(patterns)
             self.weights[0] += 0.5 * miss.mean()
-            self.weights[1:] = np.maximum(self.weights[1:] + 0.5 * (miss @ x / max(1, len(x)) - 1e-4 * self.weights[1:]), 0)
+            self.weights[1:] = np.maximum(self.weights[1:] + 0.5 * (miss @ x / len(x) - 1e-4 * self.weights[1:]), 0)
         return self
 
 

@@ -28,6 +28,8 @@ PLAIN_LABELS = "www m com net org example html php".split()
 #: At most so many frequent names of the table join the vocabulary.
 VOCABULARY = 20_000
 LONGEST = 24
+#: Log odds of an unwanted URL before its words are read.
+PRIOR = -1.0
 _NAMES = re.compile(r"[a-z]+")
 
 
@@ -108,7 +110,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], key: str = "page_
     """Return ``page_id``, ``host``, ``path``, ``rule`` (the longest that fits,
     or null), ``verdict`` (``allow`` or ``block``) and ``score``, the log odds
     of ``block`` by the URL's words.  A null URL, or one without words, is
-    scored by the share of blocked URLs alone."""
+    scored by ``PRIOR`` alone."""
     host, path = url_parts(url)
     urls = pages.select(F.col(key).alias("page_id"), host.alias("host"), path.alias("path"))
     name = F.explode(F.filter(F.split(F.regexp_replace(F.concat_ws(" ", "host", F.lower("path")), "[^a-z]+", " "), " "),
@@ -129,11 +131,13 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], key: str = "page_
     bad, good = ({r["word"]: r[k] for r in top} for k in ("bad", "good"))
     for word in BLOCKED.split():
         bad[word] = bad.get(word, 0) + 20
+    for word in ORDINARY.split():
+        good[word] = good.get(word, 0) + 1
     size = len(set(bad) | set(good))
     totals = [sum(x.values()) + size for x in (bad, good)]
     odds = {w: math.log((bad.get(w, 0) + 1) / totals[0]) - math.log((good.get(w, 0) + 1) / totals[1])
             for w in set(bad) | set(good)}
-    shared = urls.sparkSession.sparkContext.broadcast((odds, -2.0))
+    shared = urls.sparkSession.sparkContext.broadcast((odds, PRIOR))
 
     @F.pandas_udf("double")
     def score(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
