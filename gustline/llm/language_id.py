@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gustline.llm.scratch import bounded_sample
 from gustline.llm.text_map import with_text_columns
 from gustline.llm.word_hash import split_words
 
@@ -138,9 +139,9 @@ class LanguageModel:
 
 def fit_languages(documents: DataFrame, text: str = "text", language: str = "lang") -> LanguageModel:
     """Fit on a bounded sample of the documents that have a language and a text."""
-    sample = (documents.where(F.col(language).isNotNull() & (F.length(text) > 0))
-              .select(F.col(text).alias("text"), F.col(language).alias("lang"))
-              .orderBy(F.xxhash64("text"), "text", "lang").limit(SAMPLE).toPandas())
+    known = (documents.where(F.col(language).isNotNull() & (F.length(text) > 0))
+             .select(F.col(text).alias("text"), F.col(language).alias("lang")))
+    sample = bounded_sample(known, SAMPLE).toPandas().sort_values(["text", "lang"])
     return LanguageModel(sorted(sample.lang.unique())).fit(sample.text.tolist(), sample.lang.tolist())
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gustline.sources.tables import shared_dir
 
@@ -23,3 +24,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def bounded_sample(df: DataFrame, rows: int) -> DataFrame:
+    """At most ``rows`` rows, those of the smallest hashes.  Only hashes are
+    ranked, so no task sends more than the chosen rows themselves."""
+    rank = F.xxhash64(*df.columns)
+    last = df.select(rank.alias("rank")).orderBy("rank").limit(rows).agg(F.max("rank")).first()[0]
+    return df.where(rank <= F.lit(last)).limit(rows)

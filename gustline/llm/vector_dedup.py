@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gustline.llm.components import connected_components
-from gustline.llm.scratch import stored
+from gustline.llm.scratch import bounded_sample, stored
 
 #: Centroids and codebooks are fitted on at most this many vectors; every vector is indexed.
 SAMPLE = 20_000
@@ -126,7 +126,8 @@ def vector_components(vectors: DataFrame, cosine: float = 0.95, key: str = "vec_
                           F.xxhash64(key, vector).alias("row"))
     usual = rows.where("size(v) > 0").groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
     width = usual.n if usual else 1
-    sample = rows.where(F.size("v") == width).orderBy("row").limit(SAMPLE).select("v").toPandas().v
+    sample = bounded_sample(rows.where(F.size("v") == width).select("vec_id", "v"), SAMPLE).toPandas()
+    sample = sample.sort_values("vec_id").v
     fitted = unit_vectors(sample, width)[1]
     if not len(fitted):
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
