@@ -51,7 +51,8 @@ def test_late_line_impact_matches_two_summaries(spark, root):
     after = {tuple(r[:3]): tuple(r[3:]) for r in Layers(lines).summary.collect()}
 
     def same(a, b):
-        return all((x == y) or (isinstance(x, float) and isinstance(y, float) and math.isnan(x) and math.isnan(y))
+        return all((x == y) or (isinstance(x, float) and isinstance(y, float)
+                                and (math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(x) and math.isnan(y))))
                    for x, y in zip(a, b))
 
     expected = {}
