@@ -213,12 +213,12 @@ SELECT data_group, turbine_id, "timestamp",
        CASE WHEN NOT is_missing_row THEN 'valid' WHEN is_imputed THEN 'filled' ELSE 'missing' END AS status,
        wind_speed, wind_direction, power_output, CAST(NULL AS VARCHAR) AS quarantine_reason
 FROM imputed WHERE turbine_id = (SELECT turbine_id FROM busiest)
-  AND "timestamp" BETWEEN TIMESTAMP '1970-01-01 00:00:00' AND TIMESTAMP '2100-01-01 00:00:00'
+  AND "timestamp" IS NOT NULL
 UNION ALL
 SELECT data_group, turbine_id, "timestamp", 'quarantined', wind_speed, wind_direction, power_output,
        quarantine_reason
 FROM quarantine WHERE turbine_id = (SELECT turbine_id FROM busiest)
-  AND "timestamp" BETWEEN TIMESTAMP '1970-01-01 00:00:00' AND TIMESTAMP '2100-01-01 00:00:00'"""
+  AND "timestamp" IS NOT NULL"""
 
 DEVICE_LAST_SEEN_SQL = _with(*SILVER) + """
 SELECT v.data_group, v.turbine_id, v.last_reading_ts, t.last_appended_at,

@@ -324,7 +324,7 @@ def device_timeline(spark: SparkSession, root: str, turbine_id: str | None = Non
     lines = landed_lines(spark, root)
     device = F.lit(turbine_id) if turbine_id is not None else busiest_device(_layers(spark, root, shared=False).valid)
     lay = Layers(lines.filter(F.col("turbine_id") == device), checkpoint=SHARED)
-    in_range = F.lit(True)
+    in_range = F.col("timestamp").isNotNull()
     if from_ts is not None:
         in_range = in_range & (F.col("timestamp") >= F.lit(from_ts).cast("timestamp"))
     if to_ts is not None:
