@@ -35,7 +35,8 @@ from gustline.llm.word_hash import mix, shingle_sets, split_words
 FREQUENT_SHINGLES = 1 << 20
 #: Shingles are counted in runs of about this many before Spark sums them up.
 COUNT_RUN = 4_000_000
-#: Bits of a set's parity sketch: bit i is whether an odd number of its shingles fall on i.
+#: Bits of a set's short parity sketch: bit i is whether an odd number of its shingles fall on i.
+#: The long one has as many bits as the set has shingles, rounded up to a power of two.
 SKETCH_BITS = 512
 #: Leaders that each set is compared with first.
 LEADERS = 3
@@ -52,22 +53,28 @@ def _set_id(shingles: np.ndarray) -> int | None:
     return int((mix(shingles + np.uint64(len(shingles)))).sum(dtype=np.uint64).view(np.int64))
 
 
-def _sketch(shingles: np.ndarray) -> np.ndarray:
-    odd = np.bincount((shingles % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+def _sketch(shingles: np.ndarray, bits: int = SKETCH_BITS) -> np.ndarray:
+    odd = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def _long_sketch(shingles: np.ndarray) -> np.ndarray:
+    return _sketch(shingles, max(SKETCH_BITS, 1 << (len(shingles) - 1).bit_length()))
+
+
 def shingle_profile(docs: DataFrame, words: int = 5) -> DataFrame:
     """``n_shingles``, ``set_id`` (equal for equal sets, null for a document
-    without words) and ``sketch`` of every document, in place of its text."""
+    without words) and both sketches of every document, in place of its text."""
 
     def profile(texts: pa.Array) -> dict[str, object]:
         sets = word_sets(texts, words)
         return {"n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                 "set_id": pa.array([_set_id(s) for s in sets], pa.int64()),
-                "sketch": [_sketch(s) for s in sets]}
+                "sketch": [_sketch(s) for s in sets],
+                "long_sketch": [_long_sketch(s) if len(s) else None for s in sets]}
 
-    return with_text_columns(docs, profile, "n_shingles long, set_id long, sketch array<long>").drop("text")
+    return with_text_columns(docs, profile, "n_shingles long, set_id long, sketch array<long>, "
+                                            "long_sketch array<long>").drop("text")
 
 
 def frequent_shingles(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -234,14 +241,37 @@ def _leaders(lists: DataFrame, percent: int) -> DataFrame:
 
 
 def _sketches_allow(percent: int, size: str) -> Column:
-    """Whether two sets can be similar by their sketches: each bit in which
-    these differ stands for at least one shingle that only one set has."""
+    """Whether two sets can be similar by their short sketches: each bit in
+    which these differ stands for at least one shingle that only one set has."""
     differ = sum((F.bit_count(F.get("a.sketch", F.lit(i)).bitwiseXOR(F.get("b.sketch", F.lit(i))))
                   for i in range(SKETCH_BITS // 64)), F.lit(0))
     n = F.col(f"a.{size}") + F.col(f"b.{size}")
     return F.coalesce((n - differ) * (100 + percent) >= n * 2 * percent, F.lit(True))
 
 
+def _differing_bits(s: Column, t: Column) -> Column:
+    """Bits in which two long sketches differ.  One of twice the length is
+    folded to the other's; null if the lengths are further apart."""
+    size = F.least(F.size(s), F.size(t))
+
+    def folded(x: Column) -> Column:
+        halves = F.zip_with(F.slice(x, 1, size), F.slice(x, size + 1, size), lambda p, q: p.bitwiseXOR(q))
+        return F.when(F.size(x) == size, x).when(F.size(x) == size * 2, halves)
+
+    differ = F.zip_with(folded(s), folded(t), lambda p, q: F.bit_count(p.bitwiseXOR(q)))
+    return F.aggregate(differ, F.lit(0), lambda total, x: total + x)
+
+
+def _worth_comparing(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` that can be similar by their long sketches, so
+    that whole sets are fetched for few others than similar ones."""
+    left = sketches.select(F.col("doc").alias("a"), F.col("n").alias("m"), F.col("long_sketch").alias("s"))
+    right = sketches.select(F.col("doc").alias("b"), "n", F.col("long_sketch").alias("t"))
+    total = F.col("m") + F.col("n")
+    can = (total - _differing_bits(F.col("s"), F.col("t"))) * (100 + percent) >= total * 2 * percent
+    return pairs.join(left, "a").join(right, "b").where(F.coalesce(can, F.lit(True))).select("a", "b")
+
+
 def _across(lists: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets of different components that may still link.
 
@@ -297,22 +327,19 @@ def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80,
     docs = text_rows(documents, key, text).withColumn("text_id", F.xxhash64("text"))
     profile = stored(shingle_profile(docs, words), "profile")
     sets = stored(profile.where("set_id is not null").groupBy("set_id")
-                  .agg(F.min("doc_id").alias("doc"), F.min("sketch").alias("sketch")).where("doc is not null"), "sets")
-    sketches = sets.groupBy("doc").agg(F.when(F.count(F.lit(1)) == 1, F.min("sketch")).alias("sketch"))
-    lists = _shared_lists(_prefixes(docs, words, percent)).join(sets.drop("sketch"), "set_id").drop("set_id")
+                  .agg(F.min("doc_id").alias("doc"), F.min("n_shingles").alias("n"), F.min("sketch").alias("sketch"),
+                       F.min("long_sketch").alias("long_sketch")).where("doc is not null"), "sets")
+    one = F.count(F.lit(1)) == 1  # a repeated id has several sets, which no sketch tells apart
+    sketches = sets.groupBy("doc").agg(*(F.when(one, F.min(c)).alias(c) for c in ("n", "sketch", "long_sketch")))
+    names = sets.select("set_id", "doc")
+    lists = _shared_lists(_prefixes(docs, words, percent)).join(names, "set_id").drop("set_id")
     lists = _leaders(stored(lists, "lists"), percent)
 
     linked = F.col("both") * 100 >= F.col("either") * percent
     led = (lists.select(F.struct("doc", "n", "position").alias("a"), F.explode("leads").alias("b"))
            .where((F.col("a.doc") != F.col("b.doc")) & _can_link(percent))
-           .select(F.col("a.doc").alias("a"), F.col("b.doc").alias("b"), F.col("a.n").alias("m"), F.col("b.n").alias("n"))
-           .distinct()
-           .join(sketches.select(F.col("doc").alias("a"), F.col("sketch").alias("s")), "a")
-           .join(sketches.select(F.col("doc").alias("b"), F.col("sketch").alias("t")), "b")
-           .select(F.struct(F.col("a").alias("doc"), F.col("m").alias("n"), F.col("s").alias("sketch")).alias("a"),
-                   F.struct(F.col("b").alias("doc"), "n", F.col("t").alias("sketch")).alias("b"))
-           .where(_sketches_allow(percent, "n")).select(F.col("a.doc").alias("a"), F.col("b.doc").alias("b")))
-    answers = stored(_compared_documents(docs, stored(led, "led"), words), "answers")
+           .select(F.col("a.doc").alias("a"), F.col("b.doc").alias("b")).distinct())
+    answers = stored(_compared_documents(docs, stored(_worth_comparing(led, sketches, percent), "led"), words), "answers")
     groups = stored(connected_components(answers.where(linked).select("a", "b")), "groups")
 
     known = answers.select(F.col("a").alias("doc"), F.col("b").alias("leader"),
@@ -322,9 +349,10 @@ def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80,
             .join(known, ["doc", "leader"], "left")
             .withColumn("component", F.coalesce("component", "doc"))
             .withColumn("far", F.when(F.col("doc") == F.col("leader"), 0.0).otherwise(F.col("far"))))
-    open_pairs = stored(_across(rest, sketches, percent), "open-pairs")
+    short = sketches.select("doc", "sketch")
+    open_pairs = stored(_worth_comparing(_across(rest, short, percent), sketches, percent), "open-pairs")
     more = _compared_documents(docs, open_pairs, words).where(linked).select("a", "b")
     links = answers.where(linked).select("a", "b").unionByName(more)
     groups = stored(connected_components(links), "groups").withColumnRenamed("node", "doc")
-    return (profile.join(sets.drop("sketch"), "set_id", "left").join(groups, "doc", "left")
+    return (profile.join(names, "set_id", "left").join(groups, "doc", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc", "doc_id").alias("component_id"), "text_id"))
