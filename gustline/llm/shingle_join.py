@@ -333,7 +333,7 @@ def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80,
     sketches = sets.groupBy("doc").agg(*(F.when(one, F.min(c)).alias(c) for c in ("n", "sketch", "long_sketch")))
     names = sets.select("set_id", "doc")
     lists = _shared_lists(_prefixes(docs, words, percent)).join(names, "set_id").drop("set_id")
-    lists = _leaders(stored(lists, "lists"), percent)
+    lists = stored(_leaders(stored(lists, "lists"), percent), "led-lists")
 
     linked = F.col("both") * 100 >= F.col("either") * percent
     led = (lists.select(F.struct("doc", "n", "position").alias("a"), F.explode("leads").alias("b"))
