@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ..functions.rules import TELEMETRY_EXPECTATIONS
 from ..operators import quality as q
+from ..sources.csv_snapshot import read_csv_snapshot
 from ..sources.tables import landed_lines, shared_dir, write_table
 from . import layers as L
 
@@ -104,6 +105,13 @@ def refresh_tables(spark: SparkSession, lines: DataFrame, target: str,
     return paths
 
 
+def refresh_from_csv(spark: SparkSession, folder: str, target: str, run_id: str,
+                     snapshot_ts: _dt.datetime, metrics: dict[str, int] | None = None) -> dict[str, str]:
+    """``refresh_tables`` for the CSV files below ``folder``."""
+    lines = read_csv_snapshot(spark, folder, append_time=True)
+    return refresh_tables(spark, lines, target, run_id, snapshot_ts, metrics)
+
+
 def register_tables(spark: SparkSession, schema: str, paths: dict[str, str]) -> None:
     """Publish written tables in the session catalog as ``schema.name``
     external tables, each with its comment; a rerun replaces the entries
