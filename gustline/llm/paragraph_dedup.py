@@ -2,10 +2,9 @@
 
 A paragraph is a line.  Equal paragraphs are grouped by a hash of their
 words.  The distinct ones get MinHash signatures of their word shingles, cut
-into bands; paragraphs that collide in a band are joined with the band's first
-paragraph and with their neighbour in it, so the work of a band grows with its
-size and not with the square of it.  Every pair is verified by exact Jaccard
-similarity, and connected components decide what stays.
+into bands.  All that collide with another in a band go to the exact similarity
+join, which finds every group of linked paragraphs without pairing all members
+of a crowded band; connected components decide what stays.
 """
 
 from __future__ import annotations
@@ -14,14 +13,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gustline.llm.bit_join import rows_with_keys
-from gustline.llm.components import connected_components
 from gustline.llm.scratch import stored
-from gustline.llm.shingle_join import compared, word_sets
-from gustline.llm.text_map import raw_texts, text_slices, with_text_columns
+from gustline.llm.shingle_join import jaccard_components
+from gustline.llm.text_map import raw_texts, text_slices
 from gustline.llm.word_hash import mix, split_words, windows
 
 #: A pair of similarity s collides with probability 1 - (1 - s**ROWS)**BANDS: 99.7 % at 0.8.
@@ -90,30 +88,20 @@ def repeated_paragraphs(documents: DataFrame, words: int = 5, percent: int = 80,
     place = F.struct("doc_id", "text_id", "line")
     distinct = stored(found.groupBy("digest").agg(F.min(place).alias("place"), F.min("bands").alias("bands")), "distinct")
 
-    band = Window.partitionBy("number", "band")
-    met = (distinct.select("digest", F.posexplode("bands").alias("number", "band"))
-           .withColumns({"lead": F.min("digest").over(band), "near": F.lag("digest").over(band.orderBy("digest"))})
-           .select("digest", F.explode(F.array("lead", "near")).alias("other"))
-           .where("other <> digest")
-           .select(F.greatest("digest", "other").alias("a"), F.least("digest", "other").alias("b")).distinct())
-    pairs = stored(met, "paragraph-pairs")
+    bands = distinct.select("digest", F.explode("bands").alias("band"))
+    met = bands.groupBy("band").agg(F.min("digest").alias("low"), F.max("digest").alias("high")).where("low <> high")
+    alike = rows_with_keys(bands, stored(met.select("band"), "bands"), "band").select("digest").distinct()
 
-    wanted = (pairs.select(F.col("a").alias("digest")).union(pairs.select("b")).distinct()
-              .join(distinct.select("digest", "place"), "digest")
+    wanted = (alike.join(distinct.select("digest", "place"), "digest")
               .groupBy("place.doc_id", "place.text_id")
-              .agg(F.collect_list(F.struct(F.col("digest").alias("doc"), "place.line")).alias("lines")))
-    lines = rows_with_keys(docs, wanted, "doc_id", "text_id")
+              .agg(F.collect_list(F.struct("digest", "place.line")).alias("lines")))
+    lines = rows_with_keys(docs, stored(wanted, "wanted-lines"), "doc_id", "text_id").dropDuplicates(["doc_id", "text_id"])
     lines = lines.select(F.split("text", "\n").alias("parts"), F.explode("lines").alias("at"))
-    lines = lines.select("at.doc", F.get("parts", F.col("at.line")).alias("text"))
+    lines = stored(lines.select("at.digest", F.get("parts", F.col("at.line")).alias("text")), "alike-lines")
+    groups = (jaccard_components(lines, words, percent, key="digest")
+              .select(F.col("doc_id").alias("digest"), F.col("component_id").alias("component")))
 
-    def shingles(texts: pa.Array) -> dict[str, object]:
-        return {"shingles": [s.view(np.int64) for s in word_sets(texts, words)]}
-
-    sets = with_text_columns(lines, shingles, "shingles array<long>").drop("text").dropDuplicates(["doc"])
-    links = compared(pairs, stored(sets, "paragraph-sets")).where(F.col("both") * 100 >= F.col("either") * percent)
-    groups = stored(connected_components(links.select("a", "b")), "paragraph-groups")
-
-    named = (distinct.select("digest", "place").join(groups.withColumnRenamed("node", "digest"), "digest", "left")
+    named = (distinct.select("digest", "place").join(groups, "digest", "left")
              .withColumn("component", F.coalesce("component", "digest")))
     kept = named.groupBy("component").agg(F.min("place").alias("kept"))
     kept = stored(named.join(kept, "component").select("digest", "kept"), "kept")

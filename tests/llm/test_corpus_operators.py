@@ -77,6 +77,15 @@ def test_repeated_paragraphs_are_removed_once(spark):
     assert rest == {1: f"own line\n{passage}", 2: "kept", 3: "short line\nshort line", 4: None}
 
 
+def test_edited_copies_of_one_paragraph_are_all_found(spark):
+    """Each copy is similar to the original, but to few of the other copies."""
+    words = [f"p{i}" for i in range(56)]
+    copies = [" ".join([*words[:5 + i % 46], f"new{i}", *words[6 + i % 46:]]) for i in range(400)]
+    docs = spark.createDataFrame(list(enumerate([" ".join(words), *copies])), "doc_id long, text string")
+    found = paragraph_dedup.repeated_paragraphs(docs).collect()
+    assert sorted((r.doc_id, r.kept_doc_id) for r in found) == [(i, 0) for i in range(1, 401)]
+
+
 @pytest.mark.parametrize("sizes,shards", [([5, 1, 1, 1, 5, 2], 3), ([9], 4), ([], 2), ([1] * 10, 4), ([3, 0, 8, 2, 2, 7], 2)])
 def test_shard_cuts_are_minimax(sizes, shards):
     cuts = sharding.shard_cuts(sizes, shards)
