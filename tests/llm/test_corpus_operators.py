@@ -86,6 +86,20 @@ def test_edited_copies_of_one_paragraph_are_all_found(spark):
     assert sorted((r.doc_id, r.kept_doc_id) for r in found) == [(i, 0) for i in range(1, 401)]
 
 
+def test_repeated_runs_are_found_across_and_within_lines(spark):
+    words = [f"pé{i}" for i in range(60)]
+    own = [" ".join(f"{c}{i}" for i in range(30)) for c in "abcd"]
+    loop = " ".join(f"loop{i % 15}" for i in range(75))
+    texts = [f"{own[0]}\n{' '.join(words[:23])}\n{' '.join(words[23:])}", f"{own[1]} {' '.join(words).replace('p', 'P')} {own[2]}",
+             f"ü {own[3]}\n{' '.join(words[:40])}\n{' '.join(words[40:])} end", " ".join(words[:49]), loop]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = paragraph_dedup.repeated_paragraphs(docs)
+    spans = {r.doc_id: (texts[r.doc_id][r.start:r.end].lower().split(), r.n_words, r.kept_doc_id, r.kept_line) for r in found.collect()}
+    assert spans == {1: (words, 60, 0, 1), 2: (words, 60, 0, 1), 4: (loop.split()[60:], 15, 4, 0)}
+    rest = {r.doc_id: r.text for r in paragraph_dedup.without_paragraphs(docs, found).collect()}
+    assert rest == {0: texts[0], 1: f"{own[1]} {own[2]}", 2: f"ü {own[3]}\nend", 3: texts[3], 4: " ".join(loop.split()[:60])}
+
+
 @pytest.mark.parametrize("sizes,shards", [([5, 1, 1, 1, 5, 2], 3), ([9], 4), ([], 2), ([1] * 10, 4), ([3, 0, 8, 2, 2, 7], 2)])
 def test_shard_cuts_are_minimax(sizes, shards):
     cuts = sharding.shard_cuts(sizes, shards)
