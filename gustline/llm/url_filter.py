@@ -2,21 +2,22 @@
 
 The names of a host and its path are split into words by the likeliest
 sequence of known words (Viterbi over unigram probabilities), and a
-multinomial naive Bayes model scores the words.  Both models are counted on the
-given URLs: those whose words include one of a short list of unwanted topics
-are the first examples of what to block.
+multinomial naive Bayes model scores the words.  Known are listed words and all
+names of the table that are no such sequence themselves.  Both models are
+counted on the given URLs: those whose words include one of a short list of
+unwanted topics are the first examples of what to block.
 """
 
 from __future__ import annotations
 
 import math
-import re
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gustline.llm.bit_join import rows_with_keys
+from gustline.llm.scratch import stored
+
 #: Topics to block, and ordinary words of web addresses that names are split into.
 BLOCKED = ("casino bet bets betting poker slots jackpot gamble lotto porn sex xxx adult escort nude pills pill "
            "viagra pharma spam malware phishing warez crack torrent ads tracker track doubleclick popup loan loans payday")
@@ -25,12 +26,15 @@ ORDINARY = ("blog news shop store online free cheap best win farm web site home
             "example www the of and for my your get top new one all day life tech art car jobs love live")
 #: Host labels that say nothing about a site.
 PLAIN_LABELS = "www m com net org example html php".split()
-#: At most so many frequent names of the table join the vocabulary.
+#: At most so many frequent words are scored.
 VOCABULARY = 20_000
-LONGEST = 24
+LISTED = frozenset((BLOCKED + " " + ORDINARY).split())
+#: Letters of a name that may be a word within longer names.
+SHORTEST, LONGEST = 3, 24
+#: Weight of a listed word, and of all words; a name seen n times weighs 1 + log2(n).
+LISTED_WEIGHT, ALL_WEIGHT = 1_000, 1_000_000
 #: Log odds of an unwanted URL before its words are read.
 PRIOR = -1.0
-_NAMES = re.compile(r"[a-z]+")
 
 
 def url_parts(url: str = "url") -> tuple[Column, Column]:
@@ -56,54 +60,66 @@ def matching_rule(rules: list[tuple[str, str]], host: str = "host", path: str =
     return name, verdict
 
 
-class WordSplitter:
-    """Splits names into the words of the largest joint probability."""
-
-    def __init__(self, counts: dict[str, int]):
-        self.total = sum(counts.values()) + 1
-        self.cost = {w: -math.log(n / self.total) for w, n in counts.items()}
-
-    def split(self, name: str) -> list[str]:
-        """A letter in no known word costs as much as ten rare words would,
-        so unknown runs stay together as one word."""
-        unknown = math.log(self.total) * 2
-        best, back = [0.0], [0]
-        for end in range(1, len(name) + 1):
-            options = [(best[start] + self.cost[name[start:end]], start) for start in range(max(0, end - LONGEST), end)
-                       if name[start:end] in self.cost]
-            cost, start = min(options, default=(math.inf, 0))
-            if best[end - 1] + unknown < cost:
-                cost, start = best[end - 1] + unknown, -end
-            best.append(cost)
-            back.append(start)
-        words, end, loose = [], len(name), ""
-        while end:
-            if back[end] < 0 or (end == 1 and name[:1] not in self.cost):
-                loose, end = name[end - 1] + loose, end - 1
-                continue
-            if loose:
-                words.append(loose)
-                loose = ""
-            words.append(name[back[end]:end])
-            end = back[end]
-        return [*([loose] if loose else []), *reversed(words)]
-
-
-def _names(host: str, path: str) -> list[str]:
-    return [n for n in _NAMES.findall(f"{host} {path.lower()}") if n not in PLAIN_LABELS]
-
-
-def _with_words(urls: DataFrame, splitter: WordSplitter) -> DataFrame:
-    shared = urls.sparkSession.sparkContext.broadcast(splitter)
-
-    @F.pandas_udf("array<string>")
-    def words(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for host, path in parts:
-            known: dict[str, list[str]] = {}
-            yield pd.Series([[w for n in _names(h, p) for w in known.get(n) or known.setdefault(n, shared.value.split(n))]
-                             for h, p in zip(host, path)], dtype=object)
-
-    return urls.withColumn("words", words("host", "path"))
+def _likeliest(name: str, cost: dict[str, float]) -> list[str]:
+    """The cheapest sequence of at least two known words that make up the name, if any."""
+    best, back = [0.0], [0]
+    for end in range(1, len(name) + 1):
+        options = [(best[start] + cost[name[start:end]], start) for start in range(max(0, end - LONGEST), end)
+                   if end - start < len(name) and best[start] < math.inf and name[start:end] in cost]
+        least, start = min(options, default=(math.inf, 0))
+        best.append(least)
+        back.append(start)
+    words, end = [], len(name) if best[-1] < math.inf else 0
+    while end:
+        words.append(name[back[end]:end])
+        end = back[end]
+    return words[::-1]
+
+
+_LISTED_COST = {w: math.log(ALL_WEIGHT / LISTED_WEIGHT) for w in LISTED}
+
+
+def split_name(name: str, seen: dict[str, int]) -> list[str]:
+    """Words of a name.  ``seen`` counts the names that are part of it and also
+    stand by themselves; one that is made up of shorter words is no word."""
+    if name in LISTED:
+        return [name]
+    cost = dict(_LISTED_COST)
+    for part in sorted(seen, key=lambda p: (len(p), p)):
+        if part not in cost and not _likeliest(part, cost):
+            cost[part] = math.log(ALL_WEIGHT / (1 + math.log2(seen[part])))
+    return _likeliest(name, cost) or [name]
+
+
+def _name_words(names: DataFrame) -> DataFrame:
+    """``name`` and its ``words`` for each row of ``name`` and ``count``."""
+
+    @F.udf("array<string>")
+    def parts(name):
+        return list({name[a:b] for a in range(len(name)) for b in range(a + SHORTEST, min(a + LONGEST, len(name)) + 1)}
+                    - LISTED - {name})
+
+    seen = names.where(F.length("name").between(SHORTEST, LONGEST)).select(F.col("name").alias("part"), "count")
+    found = (rows_with_keys(names.select("name", F.explode(parts("name")).alias("part")), seen, "part")
+             .groupBy("name").agg(F.map_from_entries(F.collect_list(F.struct("part", "count"))).alias("seen")))
+    words = F.udf(lambda name, seen: split_name(name, seen or {}), "array<string>")
+    return names.join(found, "name", "left").select("name", words("name", "seen").alias("words"))
+
+
+def _word_odds(judged: DataFrame) -> DataFrame:
+    """``word`` and its log ``odds`` of ``block``, for the most frequent words of the URLs."""
+    seed = F.arrays_overlap("words", F.array(*(F.lit(w) for w in BLOCKED.split())))
+    seen = judged.select(seed.alias("bad"), F.explode("words").alias("word"))
+    first = judged.sparkSession.createDataFrame(
+        [*((w, 20, 0) for w in BLOCKED.split()), *((w, 0, 1) for w in ORDINARY.split())], "word string, bad long, good long")
+    counts = (seen.groupBy("word").agg(F.sum(F.col("bad").cast("long")).alias("bad"),
+                                       F.sum((~F.col("bad")).cast("long")).alias("good"))
+              .orderBy(F.desc(F.col("bad") + F.col("good")), "word").limit(VOCABULARY)
+              .unionByName(first).groupBy("word").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")))
+    counts = stored(counts, "word-counts")
+    size, bad, good = counts.agg(F.count(F.lit(1)), F.sum("bad"), F.sum("good")).first()
+    return counts.select("word", (F.log((F.col("bad") + 1) / F.lit(float(bad + size)))
+                                  - F.log((F.col("good") + 1) / F.lit(float(good + size)))).alias("odds"))
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], key: str = "page_id", url: str = "url") -> DataFrame:
@@ -112,39 +128,17 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], key: str = "page_
     of ``block`` by the URL's words.  A null URL, or one without words, is
     scored by ``PRIOR`` alone."""
     host, path = url_parts(url)
-    urls = pages.select(F.col(key).alias("page_id"), host.alias("host"), path.alias("path"))
-    name = F.explode(F.filter(F.split(F.regexp_replace(F.concat_ws(" ", "host", F.lower("path")), "[^a-z]+", " "), " "),
-                              lambda n: (F.length(n) > 1) & ~n.isin(PLAIN_LABELS)))
-    names = urls.select(name.alias("name")).groupBy("name").count().orderBy(F.desc("count"), "name").limit(VOCABULARY)
-    listed = {w: 1_000 for w in (BLOCKED + " " + ORDINARY).split()}
-    # a name that is all listed words is split; any other frequent name is a word of its own
-    split = WordSplitter(listed)
-    own = {r["name"]: 1 + int(math.log2(r["count"])) for r in names.collect()
-           if not all(w in listed for w in split.split(r["name"]))}
-    judged = _with_words(urls, WordSplitter({**own, **listed}))
-
-    seed = F.arrays_overlap("words", F.array(*(F.lit(w) for w in BLOCKED.split())))
-    seen = judged.select(F.coalesce(seed, F.lit(False)).alias("bad"), F.explode("words").alias("word"))
-    counts = seen.groupBy("word").agg(F.sum(F.col("bad").cast("long")).alias("bad"),
-                                      F.sum((~F.col("bad")).cast("long")).alias("good"))
-    top = counts.orderBy(F.desc(F.col("bad") + F.col("good")), "word").limit(VOCABULARY).collect()
-    bad, good = ({r["word"]: r[k] for r in top} for k in ("bad", "good"))
-    for word in BLOCKED.split():
-        bad[word] = bad.get(word, 0) + 20
-    for word in ORDINARY.split():
-        good[word] = good.get(word, 0) + 1
-    size = len(set(bad) | set(good))
-    totals = [sum(x.values()) + size for x in (bad, good)]
-    odds = {w: math.log((bad.get(w, 0) + 1) / totals[0]) - math.log((good.get(w, 0) + 1) / totals[1])
-            for w in set(bad) | set(good)}
-    shared = urls.sparkSession.sparkContext.broadcast((odds, PRIOR))
-
-    @F.pandas_udf("double")
-    def score(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for words in parts:
-            yield words.map(lambda own: sum((shared.value[0].get(w, 0.0) for w in own), shared.value[1]))
+    urls = stored(pages.select(F.col(key).alias("page_id"), host.alias("host"), path.alias("path"))
+                  .withColumn("row", F.monotonically_increasing_id()), "urls")
+    names = F.filter(F.split(F.regexp_replace(F.concat_ws(" ", "host", F.lower("path")), "[^a-z]+", " "), " "),
+                     lambda n: (n != "") & ~n.isin(PLAIN_LABELS))
+    named = urls.select("row", F.explode(names).alias("name"))
+    split = stored(_name_words(stored(named.groupBy("name").count(), "names")), "name-words")
+    judged = stored(named.join(split, "name").groupBy("row").agg(F.flatten(F.collect_list("words")).alias("words")), "url-words")
+    scores = (judged.select("row", F.explode("words").alias("word")).join(_word_odds(judged), "word")
+              .groupBy("row").agg((F.sum("odds") + PRIOR).alias("score")))
 
     rule, verdict = matching_rule(rules)
-    return judged.withColumn("score", score("words")).select(
+    return urls.join(scores, "row", "left").withColumn("score", F.coalesce("score", F.lit(PRIOR))).select(
         "page_id", "host", "path", rule.alias("rule"),
         F.coalesce(verdict, F.when(F.col("score") > 0, "block").otherwise("allow")).alias("verdict"), "score")

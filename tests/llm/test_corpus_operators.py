@@ -186,6 +186,15 @@ def test_url_rules_and_words(spark):
     assert (got[4].host, got[4].path, got[7].rule) == ("", "", "net/")
 
 
+def test_joined_names_are_split_however_frequent(spark):
+    urls = ["http://mega-deals.org/", *["http://megacasino.org/"] * 9, "http://alphabet.org/"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, []).collect()}
+    assert [got[i] for i in (1, 9, 10)] == ["block", "block", "allow"]
+    seen = {"mega": 1, "club": 1, "megacasino": 1_000_000}
+    assert url_filter.split_name("megacasinoclub", seen) == ["mega", "casino", "club"]
+
+
 def test_operators_take_odd_and_empty_tables(spark, odd_docs, tokenizers):
     labels = spark.createDataFrame([(5, 0, 1), (6, 1, 0), (6, 0, None)], "doc_id long, quality int, toxic int")
     for docs in (odd_docs, odd_docs.limit(0)):
