@@ -26,8 +26,6 @@ ORDINARY = ("blog news shop store online free cheap best win farm web site home
             "example www the of and for my your get top new one all day life tech art car jobs love live")
 #: Host labels that say nothing about a site.
 PLAIN_LABELS = "www m com net org example html php".split()
-#: At most so many frequent words are scored.
-VOCABULARY = 20_000
 LISTED = frozenset((BLOCKED + " " + ORDINARY).split())
 #: Letters of a name that may be a word within longer names.
 SHORTEST, LONGEST = 3, 24
@@ -107,14 +105,13 @@ def _name_words(names: DataFrame) -> DataFrame:
 
 
 def _word_odds(judged: DataFrame) -> DataFrame:
-    """``word`` and its log ``odds`` of ``block``, for the most frequent words of the URLs."""
+    """``word`` and its log ``odds`` of ``block``, for every word of the URLs."""
     seed = F.arrays_overlap("words", F.array(*(F.lit(w) for w in BLOCKED.split())))
     seen = judged.select(seed.alias("bad"), F.explode("words").alias("word"))
     first = judged.sparkSession.createDataFrame(
         [*((w, 20, 0) for w in BLOCKED.split()), *((w, 0, 1) for w in ORDINARY.split())], "word string, bad long, good long")
     counts = (seen.groupBy("word").agg(F.sum(F.col("bad").cast("long")).alias("bad"),
                                        F.sum((~F.col("bad")).cast("long")).alias("good"))
-              .orderBy(F.desc(F.col("bad") + F.col("good")), "word").limit(VOCABULARY)
               .unionByName(first).groupBy("word").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")))
     counts = stored(counts, "word-counts")
     size, bad, good = counts.agg(F.count(F.lit(1)), F.sum("bad"), F.sum("good")).first()

@@ -9,6 +9,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from gustline.llm import (byte_bpe, curve_packing, language_id, paragraph_dedup, quality_rules, sharding,
                           shingle_join, toxicity, url_filter, vector_dedup)
@@ -195,6 +196,16 @@ def test_joined_names_are_split_however_frequent(spark):
     assert url_filter.split_name("megacasinoclub", seen) == ["mega", "casino", "club"]
 
 
+def test_rare_names_are_learned_in_a_large_table(spark):
+    """More than 20,000 names are more frequent than the site that is learned."""
+    name = F.translate(F.lpad((F.col("id") % 21_000).cast("string"), 6, "0"), "0123456789", "qwzxkvjhpb")
+    many = spark.range(126_000).select(F.col("id").alias("page_id"), F.concat(F.lit("http://"), name, F.lit(".org/")).alias("url"))
+    site = [(-i, "http://grolk.org/casino") for i in range(1, 5)] + [(-5, "http://grolk.org/")]
+    pages = many.union(spark.createDataFrame(site, "page_id long, url string"))
+    got = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, []).where("page_id < 1").collect()}
+    assert got == {0: "allow", **{-i: "block" for i in range(1, 6)}}
+
+
 def test_operators_take_odd_and_empty_tables(spark, odd_docs, tokenizers):
     labels = spark.createDataFrame([(5, 0, 1), (6, 1, 0), (6, 0, None)], "doc_id long, quality int, toxic int")
     for docs in (odd_docs, odd_docs.limit(0)):
