@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.llm import (byte_bpe, curve_packing, language_id, paragraph_dedup, quality_rules, sharding, shingle_join,
-                          toxicity, url_filter,
-                          vector_dedup)
+                          source_mix, token_alignment, toxicity, url_filter, vector_dedup, vector_whitening)
 from gustline.sources.tables import read_table
 
 SHARDS = 8
@@ -93,3 +92,30 @@ URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Verdict on the address of every page."""
     return url_filter.judge_urls(read_table(spark, sf_dir, "pages"), URL_RULES)
+
+
+def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words that a mix of all sources takes of every document."""
+    mix = source_mix.mix_sources(read_table(spark, sf_dir, "documents"))
+    return mix.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two public tokenizers line up in every document."""
+    aligned = token_alignment.aligned_corpus(read_table(spark, sf_dir, "documents"),
+                                             byte_bpe.rank_file(tokenizers, "byte_bpe_50k.tiktoken"),
+                                             byte_bpe.rank_file(tokenizers, "piece_bpe_32k.model"))
+    count = lambda packed: (F.length(packed) / 4).cast("long")
+    return aligned.select("doc_id", count("a_ids").alias("n_a"), count("b_ids").alias("n_b"), count("a_sizes").alias("n_groups"),
+                          "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def whitened_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding on the whitening components of all embeddings, a row per component."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    model = vector_whitening.fit_whitening(vectors)
+    rows = vector_whitening.whiten_vectors(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    shares = F.array(*(F.lit(float(v / model.variance)) for v in model.values)) if model else F.array().cast("array<double>")
+    return rows.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n if model else 0).cast("long").alias("n"),
+                       "deviation", "whitened", F.get(shares, "at").alias("explained"),
+                       F.lit(model.identity_error if model else 0.0).alias("identity_error"))
