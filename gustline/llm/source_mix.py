@@ -20,7 +20,7 @@ WEIGHTS = (1, 2, 3)
 #: A source is used at most this many times over.
 MOST_EPOCHS = 3
 #: Documents in one range of random keys.
-RANGE_ROWS = 250_000
+RANGE_ROWS = 4_000
 
 
 def word_count(text: str = "text") -> Column:
