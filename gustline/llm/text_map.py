@@ -19,13 +19,13 @@ from pyspark.sql.types import StructType
 SLICE_BYTES = 2 << 20
 
 
-def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows of about ``SLICE_BYTES`` of text."""
+def text_slices(batch: pa.RecordBatch, column: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows of about ``most`` bytes of text."""
     texts = batch.column(column)
     if batch.num_rows == 0:
         return
     size = np.asarray(pc.fill_null(pc.binary_length(texts), 0)).astype(np.int64)
-    part = (np.cumsum(size) - size) // SLICE_BYTES
+    part = (np.cumsum(size) - size) // most
     cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
     for a, b in zip(cuts, cuts[1:]):
         yield batch.slice(a, b - a)
@@ -37,7 +37,7 @@ def raw_texts(texts: pa.Array) -> list[bytes]:
 
 
 def with_text_columns(df: DataFrame, function: Callable[[pa.Array], dict[str, object]],
-                      new: str, text: str = "text") -> DataFrame:
+                      new: str, text: str = "text", slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """Append the columns that ``function`` computes from the text column.
 
     ``new`` is the DDL of the new columns.  Columns of ``df`` that have one
@@ -49,7 +49,7 @@ def with_text_columns(df: DataFrame, function: Callable[[pa.Array], dict[str, ob
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in text_slices(batch, text):
+            for rows in text_slices(batch, text, slice_bytes):
                 got = function(rows.column(text))
                 yield pa.RecordBatch.from_arrays(
                     [*rows.columns, *(pa.array(got[n]) for n in added.names)],

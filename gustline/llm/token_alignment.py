@@ -31,17 +31,24 @@ from gustline.llm.text_map import text_rows, text_slices, with_text_columns
 #: Pairs whose counts are broadcast, at most.
 BROADCAST_PAIRS = 1_000_000
 #: Linked pairs that a task holds at a time.
-BLOCK = 4_000_000
+BLOCK = 2_000_000
+#: Bytes of text, or of packed ids, that are worked on at a time.
+SLICE_BYTES = 1 << 19
 _LOW = 0xFFFFFFFF
 
 
-def common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions in both rising lists of the values that they share."""
+def common_ends(a: np.ndarray, b: np.ndarray, a_marks: np.ndarray = np.zeros(1, int),
+                b_marks: np.ndarray = np.zeros(1, int)) -> tuple[np.ndarray, np.ndarray]:
+    """Positions in both rising lists of the values that they share.
+
+    Marks are positions known to lie at about the same values in both lists;
+    between two of them, searches start in proportion.
+    """
     if len(a) > len(b):
-        there, here = common_ends(b, a)
+        there, here = common_ends(b, a, b_marks, a_marks)
         return here, there
     # The first b that is no smaller lies at ``low`` to ``high``, once both are far enough apart.
-    low = np.arange(len(a)) * len(b) // max(1, len(a))
+    low = np.interp(np.arange(len(a)), np.append(a_marks, len(a)), np.append(b_marks, len(b))).astype(np.int64)
     high = low.copy()
     todo, step = np.arange(len(a)), 1
     while len(todo):
@@ -115,7 +122,7 @@ def align_tokens(documents: DataFrame, ranks: str, pieces: str, key: str = "doc_
         a_first, b_first = (np.cumsum([0, *map(len, ids)]) for ids in (a_ids, b_ids))
         a, b = np.concatenate([*a_ids, np.zeros(0, np.int64)]).astype(np.int64), np.concatenate([*b_ids, np.zeros(0, np.int64)])
         # All texts of the slice lie one after another, and each ends in a shared cut.
-        a_cut, b_cut = common_ends(np.cumsum(a_size[a]), np.cumsum(other.size[b]))
+        a_cut, b_cut = common_ends(np.cumsum(a_size[a]), np.cumsum(other.size[b]), a_first, b_first)
         a_sizes, b_sizes = np.diff(a_cut, prepend=-1), np.diff(b_cut, prepend=-1)
         first = np.searchsorted(a_cut, a_first)
         links = np.concatenate(([0], np.cumsum(a_sizes * b_sizes)))[first]
@@ -132,7 +139,7 @@ def align_tokens(documents: DataFrame, ranks: str, pieces: str, key: str = "doc_
 
     return with_text_columns(text_rows(documents, key, text), align,
                              "a_ids binary, b_ids binary, a_sizes binary, b_sizes binary, n_links long, "
-                             "groups_sha256 string").drop("text")
+                             "groups_sha256 string", slice_bytes=SLICE_BYTES).drop("text")
 
 
 def _linked(rows: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -168,7 +175,7 @@ def pair_counts(aligned: DataFrame) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(pair), pa.array(docs)], names=["pair", "docs"])
 
         for batch in batches:
-            for rows in text_slices(batch, "a_ids"):
+            for rows in text_slices(batch, "a_ids", SLICE_BYTES):
                 for row, a, b, _ in _linked(rows):
                     most = int(b.max(initial=0)) + 1, int(a.max(initial=0)) + 1
                     each = np.unique((row * most[1] + a) * most[0] + b)
@@ -209,7 +216,7 @@ def link_strengths(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, docs, most = known.value
         for batch in batches:
-            for rows in text_slices(batch, "a_ids"):
+            for rows in text_slices(batch, "a_ids", SLICE_BYTES):
                 total, best = np.zeros((2, rows.num_rows), np.int64)
                 rare = []
                 for row, a, b, times in _linked(rows):
