@@ -105,9 +105,7 @@ def aligned_tokens(spark: SparkSession, sf_dir: str, tokenizers: str | None = No
     aligned = token_alignment.aligned_corpus(read_table(spark, sf_dir, "documents"),
                                              byte_bpe.rank_file(tokenizers, "byte_bpe_50k.tiktoken"),
                                              byte_bpe.rank_file(tokenizers, "piece_bpe_32k.model"))
-    count = lambda packed: (F.length(packed) / 4).cast("long")
-    return aligned.select("doc_id", count("a_ids").alias("n_a"), count("b_ids").alias("n_b"), count("a_sizes").alias("n_groups"),
-                          "n_links", "n_best", "count_sum", "groups_sha256")
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
 
 def whitened_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -90,8 +90,8 @@ def _names(count: int, inner: str, last: str) -> np.ndarray:
     return np.array([f"{i}{end}" for end in (inner, last) for i in range(count)], object)
 
 
-def _rows(values: np.ndarray, first: np.ndarray) -> list[bytes]:
-    values = values.astype("<u4")
+def _rows(values: np.ndarray, first: np.ndarray, kind: str) -> list[bytes]:
+    values = values.astype(kind)
     return [values[i:j].tobytes() for i, j in zip(first[:-1].tolist(), first[1:].tolist())]
 
 
@@ -99,9 +99,10 @@ def align_tokens(documents: DataFrame, ranks: str, pieces: str, key: str = "doc_
     """Tokens of every text by a byte-level BPE (``a``, given a leading space)
     and a sentencepiece model (``b``, which adds one itself), with their groups.
 
-    Returns ``doc_id``, ``a_ids`` and ``b_ids``, ``a_sizes`` and ``b_sizes``
-    (tokens of each group; all four packed as little-endian unsigned 32-bit
-    integers), ``n_links`` (pairs of tokens that share a group) and
+    Returns ``doc_id``, ``a_ids`` and ``b_ids`` (packed as little-endian
+    unsigned integers, of 16 bits if both vocabularies fit, else of 32),
+    ``a_ends`` and ``b_ends`` (a byte per token: 1 if its group ends there, else
+    0), ``n_groups``, ``n_links`` (pairs of tokens that share a group) and
     ``groups_sha256``, a digest of the groups written as ``a1,a2|b1;a3|b2,b3``.
     Strings of special tokens are ordinary text.  A null or empty text, or one
     that the tokens do not spell byte for byte, has no tokens and an empty
@@ -134,24 +135,31 @@ def align_tokens(documents: DataFrame, ranks: str, pieces: str, key: str = "doc_
         written[np.arange(len(b)) + np.repeat(a_cut + 1, b_sizes)] = _names(len(other.size), ",", ";")[b + b_last * len(other.size)]
         written, at = written.tolist(), (a_first + b_first).tolist()
         digests = [hashlib.sha256("".join(written[i:j])[:-1].encode()).hexdigest() if j > i else "" for i, j in zip(at, at[1:])]
-        return {"a_ids": _rows(a, a_first), "b_ids": _rows(b, b_first), "a_sizes": _rows(a_sizes, first),
-                "b_sizes": _rows(b_sizes, first), "n_links": np.diff(links), "groups_sha256": digests}
+        kind = "<u2" if max(len(a_size), len(other.size)) <= 1 << 16 else "<u4"
+        return {"a_ids": _rows(a, a_first, kind), "b_ids": _rows(b, b_first, kind), "a_ends": _rows(a_last, a_first, "u1"),
+                "b_ends": _rows(b_last, b_first, "u1"), "n_groups": np.diff(first), "n_links": np.diff(links),
+                "groups_sha256": digests}
 
     return with_text_columns(text_rows(documents, key, text), align,
-                             "a_ids binary, b_ids binary, a_sizes binary, b_sizes binary, n_links long, "
+                             "a_ids binary, b_ids binary, a_ends binary, b_ends binary, n_groups long, n_links long, "
                              "groups_sha256 string", slice_bytes=SLICE_BYTES).drop("text")
 
 
 def _linked(rows: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Row number, ``a`` id, ``b`` id and linked occurrences of the distinct
     pairs of every group, in blocks; a row's pairs of one ``a`` id share a block."""
-    a_ids, b_ids, a_sizes, b_sizes = (np.frombuffer(b"".join(rows.column(c).to_pylist()), "<u4").astype(np.int64)
-                                      for c in ("a_ids", "b_ids", "a_sizes", "b_sizes"))
-    group = np.arange(len(a_sizes))
-    owner = np.repeat(np.arange(rows.num_rows), np.asarray(pc.binary_length(rows.column("a_sizes"))) // 4)
-    a, a_times = np.unique(np.repeat(group, a_sizes) << 32 | a_ids, return_counts=True)
-    b, b_times = np.unique(np.repeat(group, b_sizes) << 32 | b_ids, return_counts=True)
-    first = np.searchsorted(b >> 32, np.arange(len(group) + 1))
+
+    def tokens(ids: str, ends: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Distinct ids of each group (its number times 2**32 plus the id), how often each stands there, and all ends."""
+        last = np.frombuffer(b"".join(rows.column(ends).to_pylist()), np.uint8)
+        packed = b"".join(rows.column(ids).to_pylist())
+        own = np.frombuffer(packed, f"<u{len(packed) // max(1, len(last)) or 2}").astype(np.int64)
+        return *np.unique(np.cumsum(last, dtype=np.int64) - last << 32 | own, return_counts=True), last
+
+    a, a_times, a_ends = tokens("a_ids", "a_ends")
+    b, b_times, _ = tokens("b_ids", "b_ends")
+    owner = np.repeat(np.arange(rows.num_rows), np.asarray(pc.binary_length(rows.column("a_ends"))))[a_ends == 1]
+    first = np.searchsorted(b >> 32, np.arange(len(owner) + 1))
     width = np.diff(first)[a >> 32]
     blocks = max(1, -(-int(width.sum()) // BLOCK))
     for block in range(blocks):
@@ -184,7 +192,7 @@ def pair_counts(aligned: DataFrame) -> DataFrame:
                         yield counted()
         yield counted()
 
-    return (aligned.select("a_ids", "b_ids", "a_sizes", "b_sizes").mapInArrow(count, "pair long, docs long")
+    return (aligned.select("a_ids", "b_ids", "a_ends", "b_ends").mapInArrow(count, "pair long, docs long")
             .groupBy("pair").agg(F.sum("docs").alias("docs")))
 
 
@@ -236,7 +244,7 @@ def link_strengths(aligned: DataFrame, counts: DataFrame) -> DataFrame:
                                                  names=names)
 
     names = ["row", "n_best", "count_sum", "pair", "times"]
-    rated = stored(aligned.select("row", "a_ids", "b_ids", "a_sizes", "b_sizes")
+    rated = stored(aligned.select("row", "a_ids", "b_ids", "a_ends", "b_ends")
                    .mapInArrow(rate, ", ".join(f"{n} long" for n in names)), "link-strengths")
     rare = (rated.where("pair IS NOT NULL").select("row", "pair", "times")
             .join(counts.where(F.col("docs") < least), "pair").withColumn("a", a_id).join(F.broadcast(top), "a")
@@ -247,8 +255,12 @@ def link_strengths(aligned: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def aligned_corpus(documents: DataFrame, ranks: str, pieces: str, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``align_tokens`` with ``n_best`` and ``count_sum`` of ``link_strengths``."""
+    """How well every document's tokens align: ``doc_id``, ``n_a``, ``n_b``
+    (its tokens), ``n_groups``, ``n_links`` and ``groups_sha256`` of
+    ``align_tokens``, and ``n_best`` and ``count_sum`` of ``link_strengths``."""
     aligned = stored(align_tokens(documents, ranks, pieces, key, text)
-                     .withColumn("row", F.monotonically_increasing_id()), "aligned-tokens")
+                     .withColumn("row", F.monotonically_increasing_id()), "aligned-tokens", "zstd")
     counts = stored(pair_counts(aligned), "pair-counts")
-    return aligned.join(link_strengths(aligned, counts), "row").drop("row")
+    figures = aligned.select("row", "doc_id", F.length("a_ends").cast("long").alias("n_a"), F.length("b_ends").cast("long").alias("n_b"),
+                             "n_groups", "n_links", "groups_sha256")
+    return figures.join(link_strengths(aligned, counts), "row").drop("row")

@@ -107,7 +107,7 @@ def test_alignment_equals_plain_loops(spark, tokenizers, monkeypatch):
         for i, own in enumerate(groups):
             line = ";".join(",".join(map(str, a)) + "|" + ",".join(map(str, b)) for a, b in own)
             assert got[i].groups_sha256 == (hashlib.sha256(line.encode()).hexdigest() if own else "")
-            assert len(got[i].a_sizes) == 4 * len(own) and got[i].n_links == sum(pairs[i].values())
+            assert got[i].n_groups == len(own) and got[i].n_links == sum(pairs[i].values())
             assert got[i].count_sum == sum(n * held[p] for p, n in pairs[i].items())
             assert got[i].n_best == sum(n for p, n in pairs[i].items() if held[p] == best[p[0]])
     assert token_alignment.aligned_corpus(docs.limit(0), ranks, pieces).count() == 0
@@ -117,7 +117,7 @@ def test_alignment_takes_very_long_white_space(spark, tokenizers):
     docs = spark.createDataFrame([(1, " " * 300_000 + "x")], "doc_id long, text string")
     ranks, pieces = (byte_bpe.rank_file(tokenizers, f) for f in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model"))
     row = token_alignment.align_tokens(docs, ranks, pieces).first()
-    assert sum(np.frombuffer(row.a_sizes, "<u4")) * 4 == len(row.a_ids) > 0
+    assert len(row.a_ids) == 2 * len(row.a_ends) > 0 and row.a_ends[-1] == row.b_ends[-1] == 1
 
 
 @pytest.mark.parametrize("rank", [6, 12])
