@@ -311,6 +311,7 @@ def core() -> dict[str, str]:
 
 def all_statements() -> dict[str, str]:
     """Every statement, by job name."""
+    from .duckdb_comparison_sql import comparisons
     from .duckdb_report_sql import reports
 
-    return {**core(), **reports()}
+    return {**core(), **reports(), **comparisons()}

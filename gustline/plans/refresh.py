@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ..functions.rules import TELEMETRY_EXPECTATIONS
 from ..operators import quality as q
 from ..sources.csv_snapshot import read_csv_snapshot
-from ..sources.tables import landed_lines, shared_dir, write_table
+from ..sources.tables import landed_lines, remove_written, shared_dir, write_table
 from . import layers as L
 
 TABLES = (
@@ -57,6 +57,11 @@ def default_target(spark: SparkSession) -> str:
     return f"{shared_dir(spark).rstrip('/')}/telemetry_tables-{uuid.uuid4().hex}"
 
 
+def table_paths(target: str) -> dict[str, str]:
+    """Where each of the eight tables lies below ``target``."""
+    return {name: f"{target.rstrip('/')}/{name}" for name in TABLES}
+
+
 def refresh_tables(spark: SparkSession, lines: DataFrame, target: str,
                    run_id: str, snapshot_ts: _dt.datetime,
                    metrics: dict[str, int] | None = None) -> dict[str, str]:
@@ -66,8 +71,7 @@ def refresh_tables(spark: SparkSession, lines: DataFrame, target: str,
     number of deduplicated readings that fail it, observed while the tagged
     copy is written (no extra pass over the data).
     """
-    base = target.rstrip("/")
-    paths = {name: f"{base}/{name}" for name in TABLES}
+    paths = table_paths(target)
     read = spark.read.parquet
 
     write_table(L.bronze(lines, run_id, snapshot_ts), paths["bronze_snapshot"])
@@ -75,7 +79,7 @@ def refresh_tables(spark: SparkSession, lines: DataFrame, target: str,
 
     # Typing and deduplication run once; both silver halves come from one
     # stored, tagged copy.
-    tagged_path = f"{base}/_staging/tagged"
+    tagged_path = f"{target.rstrip('/')}/_staging/tagged-{uuid.uuid4().hex}"
     observation = Observation("expectations")
     failures = [
         F.count_if(~e.column()).alias(e.name) for e in TELEMETRY_EXPECTATIONS
@@ -86,6 +90,15 @@ def refresh_tables(spark: SparkSession, lines: DataFrame, target: str,
     tagged = read(tagged_path)
     write_table(q.valid_rows(tagged), paths["silver_valid"])
     write_table(q.quarantined_rows(tagged), paths["silver_quarantine"])
+    remove_written(spark, tagged_path)
+    write_dependents(spark, paths)
+    return paths
+
+
+def write_dependents(spark: SparkSession, paths: dict[str, str]) -> None:
+    """Write the missing, imputed and gold tables that follow from the stored
+    valid and quarantined readings."""
+    read = spark.read.parquet
     valid = read(paths["silver_valid"])
     quarantine = read(paths["silver_quarantine"])
 
@@ -102,13 +115,17 @@ def refresh_tables(spark: SparkSession, lines: DataFrame, target: str,
     summary = read(paths["gold_summary"])
     write_table(L.anomalies_from(imputed, summary), paths["gold_anomalies"])
     write_table(L.quality_counts(valid, quarantine, missing), paths["gold_quality"])
-    return paths
 
 
 def refresh_from_csv(spark: SparkSession, folder: str, target: str, run_id: str,
                      snapshot_ts: _dt.datetime, metrics: dict[str, int] | None = None) -> dict[str, str]:
-    """``refresh_tables`` for the CSV files below ``folder``."""
-    lines = read_csv_snapshot(spark, folder, append_time=True)
+    """``refresh_tables`` for the CSV files below ``folder``.
+
+    Every run reads all files anew.  Files do not say when a line was appended,
+    so all lines count as appended at ``snapshot_ts``, and ``source_file`` is the
+    path below the folder.
+    """
+    lines = read_csv_snapshot(spark, folder, strip_prefix=folder).withColumn("appended_at", F.lit(snapshot_ts).cast("timestamp"))
     return refresh_tables(spark, lines, target, run_id, snapshot_ts, metrics)
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,12 +40,42 @@ def farms(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, FARMS)
 
 
-def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Publish a table, replacing any earlier version at ``path``."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def _located(spark: SparkSession, path: str):
+    """The path's file system (local, HDFS or object store) and the path for it."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()), where
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything is stored at ``path``."""
+    files, where = _located(spark, path)
+    return files.exists(where)
+
+
+def remove_written(spark: SparkSession, path: str) -> None:
+    """Remove an intermediate table that the caller has written in this run."""
+    files, where = _located(spark, path)
+    files.delete(where, True)
+
+
+def write_table(df: DataFrame, path: str) -> None:
+    """Publish a table, replacing any earlier version at ``path``.
+
+    The new version is written beside the old one and takes its place when it
+    is complete, so a write that stops midway leaves the old table as it was,
+    and ``df`` may read the table that it replaces.  The old version is moved to
+    ``<path>.replaced-<id>``, where it can serve as a backup until cleared.
+    """
+    spark, path = df.sparkSession, path.rstrip("/")
+    if not table_exists(spark, path):
+        df.write.parquet(path)
+        return
+    run = uuid.uuid4().hex
+    df.write.parquet(f"{path}.new-{run}")
+    files, where = _located(spark, path)
+    for old, new in ((path, f"{path}.replaced-{run}"), (f"{path}.new-{run}", path)):
+        if not files.rename(_located(spark, old)[1], _located(spark, new)[1]):
+            raise OSError(f"could not move {old} to {new}")
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -18,8 +18,9 @@ def test_csv_folder_gives_all_tables(spark, tmp_path):
     paths = refresh_from_csv(spark, str(tmp_path / "in"), str(tmp_path / "out"), "run",
                              dt.datetime(2025, 3, 2, tzinfo=dt.timezone.utc), counts)
     tables = {name: spark.read.parquet(paths[name]) for name in TABLES}
-    files = {r.source_file.rsplit("/", 1)[1] for r in tables["bronze_snapshot"].collect()}
-    assert files == {"data_group_3.csv", "a b%+.csv"}
+    bronze = tables["bronze_snapshot"].collect()
+    assert {r.source_file for r in bronze} == {"/data_group_3.csv", "/data_group_4/a b%+.csv"}
+    assert len({r.appended_at for r in bronze}) == 1
     assert tables["bronze_snapshot"].count() == 4
     assert tables["silver_valid"].count() == 3 and tables["silver_quarantine"].count() == 1
     assert tables["gold_summary"].count() == 2

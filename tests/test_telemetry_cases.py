@@ -105,58 +105,58 @@ def test_deduplication_keeps_latest_then_smallest(spark):
     assert sorted(map(str, again.collect())) == sorted(map(str, out.collect()))
 
 
-def test_split_reasons_and_bounds(spark):
-    rows = [
-        reading(0, dev="1", ws="10", wd="180", po="3.2"),
-        (None, "2", "10", "180", "3"),
-        reading(1, dev="3", ws="-1"),
-        reading(2, dev="4", po="15"),
-        reading(3, dev="5", ws="0", wd="0", po="0"),
-        reading(4, dev="6", ws="60", wd="360", po="10"),
-        reading(5, dev="7", ws="61", po=None),
-        reading(6, dev="8", ws="NaN"),
-        reading(7, dev=None),
-        reading(8, dev="10", ws="n/a"),
-    ]
+#: One broken field each, and the reason that it gives.
+BROKEN = {
+    "missing_wind_speed": {"ws": "calm"},
+    "missing_wind_direction": {"wd": None},
+    "missing_power_output": {"po": "1,5"},
+    "negative_wind_speed": {"ws": "-0.001"},
+    "wind_speed_out_of_range": {"ws": "60.001"},
+    "negative_wind_direction": {"wd": "-90"},
+    "wind_direction_out_of_range": {"wd": "NaN"},
+    "negative_power_output": {"po": "-0.02"},
+    "power_output_out_of_range": {"po": "1e3"},
+}
+
+
+def test_each_rule_gives_its_reason(spark):
+    rows = [reading(7, dev=reason, **field) for reason, field in BROKEN.items()]
+    rows += [("soon", "missing_timestamp", "7", "7", "7"), reading(7, dev=None)]
+    got = {r.turbine_id: r.quarantine_reason for r in Layers(lines(spark, rows)).quarantine.collect()}
+    assert got == {**{reason: reason for reason in (*BROKEN, "missing_timestamp")}, None: "missing_turbine_id"}
+
+
+def test_first_rule_wins_and_bounds_are_valid(spark):
+    rows = [reading(4, dev="both", ws="-3", po="44")]
+    rows += [reading(4, dev=f"{ws}/{wd}/{po}", ws=ws, wd=wd, po=po) for ws in ("0", "60") for wd in ("0", "360") for po in ("0", "10")]
     lay = Layers(lines(spark, rows))
-    valid = {r.turbine_id for r in lay.valid.collect()}
-    reasons = {r.turbine_id: r.quarantine_reason for r in lay.quarantine.collect()}
-    assert valid == {"1", "5", "6"}
-    assert reasons == {
-        "2": "missing_timestamp",
-        "3": "negative_wind_speed",
-        "4": "power_output_out_of_range",
-        "7": "missing_power_output",
-        "8": "wind_speed_out_of_range",
-        None: "missing_turbine_id",
-        "10": "missing_wind_speed",
-    }
-    coded = {r.turbine_id for r in lay.valid_as_coded.collect()}
-    assert None in coded and "10" not in coded
-
-
-def test_missing_slots_follow_first_reading(spark):
-    rows = [reading(0, po="3"), reading(1, po="3.4"), reading(3, po="3.8")]
-    missing = Layers(lines(spark, rows)).missing.collect()
-    assert [r.missing_timestamp.hour for r in missing] == [2]
-    off = [reading(0, minute="10"), reading(1), reading(3)]
-    slots = sorted((r.missing_timestamp.hour, r.missing_timestamp.minute)
-                   for r in Layers(lines(spark, off)).missing.collect())
-    assert slots == [(1, 10), (2, 10)]
-    midnight = [reading(22), ("2025-01-02 01:00:00", "T1", "1", "1", "1")]
-    assert Layers(lines(spark, midnight)).missing.count() == 0
-
-
-def test_fill_short_runs_only(spark):
-    rows = [reading(0, ws="10", wd="180", po="3"), reading(3, ws="11", wd="181", po="3.5")]
-    imp = Layers(lines(spark, rows)).imputed.filter("is_missing_row").collect()
-    assert len(imp) == 2 and all(r.is_imputed and r.power_output == 3.0 for r in imp)
-    four = [reading(0), reading(4)]
-    assert Layers(lines(spark, four)).imputed.filter("is_imputed").count() == 3
-    five = [reading(0), reading(5)]
-    rows5 = Layers(lines(spark, five)).imputed.filter("is_missing_row").collect()
-    assert len(rows5) == 4 and not any(r.is_imputed for r in rows5)
-    assert all(r.power_output is None for r in rows5)
+    assert [r.quarantine_reason for r in lay.quarantine.collect()] == ["negative_wind_speed"]
+    assert lay.valid.count() == 8
+
+
+def test_expectations_do_not_check_the_device(spark):
+    rows = [reading(13, dev=None), reading(13, dev="no speed", ws="")]
+    assert [r.turbine_id for r in Layers(lines(spark, rows)).valid_as_coded.collect()] == [None]
+
+
+@pytest.mark.parametrize("minute", ["00", "25"])
+def test_slots_start_at_the_first_reading(spark, minute):
+    hours = (6, 9, 10, 14)
+    missing = Layers(lines(spark, [reading(h, minute=minute) for h in hours])).missing.collect()
+    assert sorted((r.missing_timestamp.hour, r.missing_timestamp.minute) for r in missing) == [
+        (h, int(minute)) for h in range(6, 15) if h not in hours]
+
+
+def test_no_slots_across_midnight(spark):
+    assert Layers(lines(spark, [reading(21), reading(2, day="2025-01-02")])).missing.count() == 0
+
+
+@pytest.mark.parametrize("size", range(1, 6))
+def test_runs_of_at_most_three_slots_are_filled(spark, size):
+    rows = [reading(8, ws="6.5", wd="77", po="0.9"), reading(9 + size, ws="2", wd="3", po="4")]
+    holes = [r for r in Layers(lines(spark, rows)).imputed.collect() if r.is_missing_row]
+    value = (6.5, 77.0, 0.9) if size <= 3 else (None, None, None)
+    assert [(r.wind_speed, r.wind_direction, r.power_output, r.is_imputed) for r in holes] == [(*value, size <= 3)] * size
 
 
 def test_fill_with_half_hour_step(spark):
