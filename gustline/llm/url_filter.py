@@ -1,38 +1,46 @@
 """Judge URLs by address rules and by the words run together in them.
 
 The names of a host and its path are split into words by the likeliest
-sequence of known words (Viterbi over unigram probabilities), and a
-multinomial naive Bayes model scores the words.  Known are listed words and all
-names of the table that are no such sequence themselves.  Both models are
-counted on the given URLs: those whose words include one of a short list of
-unwanted topics are the first examples of what to block.
+sequence (Viterbi over unigram costs), and a multinomial naive Bayes model
+scores the words.  Listed words have costs of their own; any other run of
+letters is a possible word whose cost grows with its length.  How a name is
+split thus depends on the name alone, not on what else a table holds.  The
+odds of the words are counted on the given URLs: those whose words include one
+of a short list of unwanted topics are the first examples of what to block.
 """
 
 from __future__ import annotations
 
 import math
+from functools import lru_cache
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
-from gustline.llm.bit_join import rows_with_keys
 from gustline.llm.scratch import stored
+from gustline.operators.joins import join_per_key
 
 #: Topics to block, and ordinary words of web addresses that names are split into.
-BLOCKED = ("casino bet bets betting poker slots jackpot gamble lotto porn sex xxx adult escort nude pills pill "
-           "viagra pharma spam malware phishing warez crack torrent ads tracker track doubleclick popup loan loans payday")
+BLOCKED = ("casino betting poker slots jackpot gamble lotto porn xxx escort viagra pharma spam malware phishing warez "
+           "torrent doubleclick popup payday")
+#: More topics to block; these words also end or begin ordinary ones, as in alphabet or racetrack.
+BLOCKED_APART = "bet bets sex adult nude pills pill crack ads tracker track loan loans"
 ORDINARY = ("blog news shop store online free cheap best win farm web site home page info help forum wiki mail cloud "
             "app data school sports travel music photo video game games book books health food city world daily "
             "example www the of and for my your get top new one all day life tech art car jobs love live")
 #: Host labels that say nothing about a site.
 PLAIN_LABELS = "www m com net org example html php".split()
-LISTED = frozenset((BLOCKED + " " + ORDINARY).split())
-#: Letters of a name that may be a word within longer names.
-SHORTEST, LONGEST = 3, 24
-#: Weight of a listed word, and of all words; a name seen n times weighs 1 + log2(n).
-LISTED_WEIGHT, ALL_WEIGHT = 1_000, 1_000_000
+#: Unigram costs in letters: a listed word is taken if it explains more letters than it costs.
+#: Words apart pay only between listed words, or on their own.
+COSTS = {w: cost for words, cost in ((ORDINARY, 3.5), (BLOCKED, 2.5), (BLOCKED_APART, 6.0)) for w in words.split()}
+#: Cost of starting any other word, beside its letters; it has at least ``SHORTEST`` of them.
+OTHER_WORD, SHORTEST = 0.5, 3
+LONGEST = max(map(len, COSTS))
 #: Log odds of an unwanted URL before its words are read.
 PRIOR = -1.0
+UNWANTED = (BLOCKED + " " + BLOCKED_APART).split()
 
 
 def url_parts(url: str = "url") -> tuple[Column, Column]:
@@ -58,65 +66,49 @@ def matching_rule(rules: list[tuple[str, str]], host: str = "host", path: str =
     return name, verdict
 
 
-def _likeliest(name: str, cost: dict[str, float]) -> list[str]:
-    """The cheapest sequence of at least two known words that make up the name, if any."""
-    best, back = [0.0], [0]
+@lru_cache(maxsize=100_000)
+def split_name(name: str) -> tuple[str, ...]:
+    """The cheapest sequence of words that make up a name."""
+    # For each end: cost and start of the last word, if that is a listed word, and if it is another one.
+    listed, other = [(0.0, 0)], [(math.inf, 0)]
+    start = (0.0, 0)  # cheapest way to start the other word that now ends, less the letters before it
+    best = [0.0]
     for end in range(1, len(name) + 1):
-        options = [(best[start] + cost[name[start:end]], start) for start in range(max(0, end - LONGEST), end)
-                   if end - start < len(name) and best[start] < math.inf and name[start:end] in cost]
-        least, start = min(options, default=(math.inf, 0))
-        best.append(least)
-        back.append(start)
-    words, end = [], len(name) if best[-1] < math.inf else 0
+        listed.append(min(((best[at] + COSTS[name[at:end]], at) for at in range(max(0, end - LONGEST), end)
+                           if name[at:end] in COSTS), default=(math.inf, 0)))
+        if end >= SHORTEST:
+            at = end - SHORTEST
+            start = min(start, (listed[at][0] - at, at))
+        other.append((start[0] + OTHER_WORD + end, start[1]) if end >= SHORTEST or end == len(name) else (math.inf, 0))
+        best.append(min(listed[end][0], other[end][0]))
+    words, end = [], len(name)
     while end:
-        words.append(name[back[end]:end])
-        end = back[end]
-    return words[::-1]
+        at = min(listed[end], other[end])[1]
+        words.append(name[at:end])
+        end = at
+    return tuple(words[::-1])
 
 
-_LISTED_COST = {w: math.log(ALL_WEIGHT / LISTED_WEIGHT) for w in LISTED}
-
-
-def split_name(name: str, seen: dict[str, int]) -> list[str]:
-    """Words of a name.  ``seen`` counts the names that are part of it and also
-    stand by themselves; one that is made up of shorter words is no word."""
-    if name in LISTED:
-        return [name]
-    cost = dict(_LISTED_COST)
-    for part in sorted(seen, key=lambda p: (len(p), p)):
-        if part not in cost and not _likeliest(part, cost):
-            cost[part] = math.log(ALL_WEIGHT / (1 + math.log2(seen[part])))
-    return _likeliest(name, cost) or [name]
-
-
-def _name_words(names: DataFrame) -> DataFrame:
-    """``name`` and its ``words`` for each row of ``name`` and ``count``."""
-
-    @F.udf("array<string>")
-    def parts(name):
-        return list({name[a:b] for a in range(len(name)) for b in range(a + SHORTEST, min(a + LONGEST, len(name)) + 1)}
-                    - LISTED - {name})
-
-    seen = names.where(F.length("name").between(SHORTEST, LONGEST)).select(F.col("name").alias("part"), "count")
-    found = (rows_with_keys(names.select("name", F.explode(parts("name")).alias("part")), seen, "part")
-             .groupBy("name").agg(F.map_from_entries(F.collect_list(F.struct("part", "count"))).alias("seen")))
-    words = F.udf(lambda name, seen: split_name(name, seen or {}), "array<string>")
-    return names.join(found, "name", "left").select("name", words("name", "seen").alias("words"))
+@F.pandas_udf(ArrayType(StringType()))
+def _url_words(names: pd.Series) -> pd.Series:
+    return names.map(lambda own: [w for name in own for w in split_name(name)])
 
 
 def _word_odds(judged: DataFrame) -> DataFrame:
-    """``word`` and its log ``odds`` of ``block``, for every word of the URLs."""
-    seed = F.arrays_overlap("words", F.array(*(F.lit(w) for w in BLOCKED.split())))
-    seen = judged.select(seed.alias("bad"), F.explode("words").alias("word"))
+    """``word``, its log ``odds`` of ``block`` and how many times it is ``seen``,
+    for every word of the URLs."""
+    unwanted = F.arrays_overlap("words", F.array(*map(F.lit, UNWANTED)))
+    seen = judged.select(unwanted.alias("bad"), F.explode("words").alias("word"))
     first = judged.sparkSession.createDataFrame(
-        [*((w, 20, 0) for w in BLOCKED.split()), *((w, 0, 1) for w in ORDINARY.split())], "word string, bad long, good long")
+        [*((w, 20, 0) for w in UNWANTED), *((w, 0, 1) for w in ORDINARY.split())], "word string, bad long, good long")
     counts = (seen.groupBy("word").agg(F.sum(F.col("bad").cast("long")).alias("bad"),
                                        F.sum((~F.col("bad")).cast("long")).alias("good"))
               .unionByName(first).groupBy("word").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")))
     counts = stored(counts, "word-counts")
     size, bad, good = counts.agg(F.count(F.lit(1)), F.sum("bad"), F.sum("good")).first()
-    return counts.select("word", (F.log((F.col("bad") + 1) / F.lit(float(bad + size)))
-                                  - F.log((F.col("good") + 1) / F.lit(float(good + size)))).alias("odds"))
+    return counts.select("word", (F.col("bad") + F.col("good")).alias("seen"),
+                         (F.log((F.col("bad") + 1) / F.lit(float(bad + size)))
+                          - F.log((F.col("good") + 1) / F.lit(float(good + size)))).alias("odds"))
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], key: str = "page_id", url: str = "url") -> DataFrame:
@@ -125,14 +117,11 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], key: str = "page_
     of ``block`` by the URL's words.  A null URL, or one without words, is
     scored by ``PRIOR`` alone."""
     host, path = url_parts(url)
-    urls = stored(pages.select(F.col(key).alias("page_id"), host.alias("host"), path.alias("path"))
-                  .withColumn("row", F.monotonically_increasing_id()), "urls")
     names = F.filter(F.split(F.regexp_replace(F.concat_ws(" ", "host", F.lower("path")), "[^a-z]+", " "), " "),
                      lambda n: (n != "") & ~n.isin(PLAIN_LABELS))
-    named = urls.select("row", F.explode(names).alias("name"))
-    split = stored(_name_words(stored(named.groupBy("name").count(), "names")), "name-words")
-    judged = stored(named.join(split, "name").groupBy("row").agg(F.flatten(F.collect_list("words")).alias("words")), "url-words")
-    scores = (judged.select("row", F.explode("words").alias("word")).join(_word_odds(judged), "word")
+    urls = stored(pages.select(F.col(key).alias("page_id"), host.alias("host"), path.alias("path"))
+                  .withColumn("words", _url_words(names)).withColumn("row", F.monotonically_increasing_id()), "urls")
+    scores = (join_per_key(urls.select("row", F.explode("words").alias("word")), _word_odds(urls), ("word",), "seen")
               .groupBy("row").agg((F.sum("odds") + PRIOR).alias("score")))
 
     rule, verdict = matching_rule(rules)
