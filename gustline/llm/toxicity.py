@@ -32,7 +32,10 @@ INSULTS = "idiot moron stupid loser scum"
 
 OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT = range(6)
 _WORD = re.compile(r"\w+")
-_CLAUSE = re.compile(r"[.,;:!?\n|]+")
+_STOPS = ".,;:!?\n|"
+_CLAUSE = re.compile(f"[{_STOPS}]+")
+#: A denied or reported insult weighs at most this share of one that is neither.
+INDIRECT = 0.25
 
 
 @dataclass
@@ -97,7 +100,7 @@ class ToxicityModel:
         out = np.zeros(len(PATTERNS))
         text, at = text.lower(), 0
         while hit := self.find.search(text, at):
-            start = max((m.end() for m in _CLAUSE.finditer(text, max(at, hit.start() - 1000), hit.start())), default=at)
+            start = max(at, *(text.rfind(stop, at, hit.start()) + 1 for stop in _STOPS))
             end = _CLAUSE.search(text, hit.end())
             at = end.end() if end else len(text)
             state = 0
@@ -112,13 +115,17 @@ class ToxicityModel:
 
     def fit(self, patterns: np.ndarray, toxic: np.ndarray) -> ToxicityModel:
         """Weights by logistic regression; every pattern counts for toxicity
-        or not at all, so a match never lowers a score."""
+        or not at all, so a match never lowers a score.  Denied and reported
+        insults count for less than direct ones, whatever the labels say."""
         self.weights[:] = [-3.0, *[4.0] * len(PATTERNS)]
+        indirect, insult = [1 + PATTERNS.index(p) for p in (DENIED, TOLD)], 1 + PATTERNS.index(INSULT)
+        self.weights[indirect] *= INDIRECT
         x = np.log1p(patterns)
         for _ in range(800 if len(x) else 0):
             miss = toxic - self.scores(patterns)
             self.weights[0] += 0.5 * miss.mean()
             self.weights[1:] = np.maximum(self.weights[1:] + 0.5 * (miss @ x / len(x) - 1e-4 * self.weights[1:]), 0)
+            self.weights[indirect] = np.minimum(self.weights[indirect], INDIRECT * self.weights[insult])
         return self
 
 
