@@ -12,12 +12,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gustline.llm.byte_bpe import SPLIT_PATTERN, load
+from gustline.llm.public_bpe import text_encoder
 from gustline.llm.text_map import raw_texts, text_rows, text_slices, with_text_columns
 from gustline.llm.word_hash import split_words
 
@@ -60,10 +59,12 @@ def _curve_keys(texts: pa.Array) -> dict[str, object]:
 
 
 def pack_documents(documents: DataFrame, ranks: str, length: int = 2048, end_id: int = 1,
-                   key: str = "doc_id", text: str = "text") -> DataFrame:
+                   key: str = "doc_id", text: str = "text", special: dict[str, int] | None = None) -> DataFrame:
     """Cut the token ids of all documents into sequences of ``length`` tokens.
 
     ``ranks`` is a byte-level BPE rank file; ``end_id`` closes each document.
+    ``special`` maps strings that are one id wherever a text holds them; by
+    default all text is ordinary.
     Returns a row per piece: ``doc_id``, ``start`` (tokens of the document
     before it), ``length``, ``ids`` (packed little-endian unsigned 32-bit),
     ``doc_tokens``, ``sequence_id`` and ``offset`` (its place there).
@@ -77,8 +78,7 @@ def pack_documents(documents: DataFrame, ranks: str, length: int = 2048, end_id:
     ordered = rows.repartitionByRange("curve", "doc_id").sortWithinPartitions("curve", "doc_id", "text")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tiktoken.Encoding("documents", pat_str=SPLIT_PATTERN, mergeable_ranks=load(ranks).ranks,
-                                     special_tokens={})
+        encoder = text_encoder(ranks, tuple((special or {}).items()))
         sequence = TaskContext.get().partitionId() << 40
         kind = None
         full: list[tuple] = []  # pieces of sequences that are done
@@ -114,7 +114,7 @@ def pack_documents(documents: DataFrame, ranks: str, length: int = 2048, end_id:
             for part in text_slices(batch):
                 kind = part.column("doc_id").type
                 for doc, words in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
-                    ids = np.append(encoding.encode_to_numpy(words or "", disallowed_special=()), np.uint32(end_id))
+                    ids = np.append(encoder.encode(words or ""), np.uint32(end_id))
                     put(doc, 0, ids, len(ids), length)
                 yield flush()
         rest, left = held, filled

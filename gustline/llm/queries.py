@@ -37,7 +37,8 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, sf_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Where every piece of every document lies in the packed sequences."""
     pieces = curve_packing.pack_documents(read_table(spark, sf_dir, "documents"),
-                                          byte_bpe.rank_file(tokenizers, "byte_bpe_50k.tiktoken"))
+                                          byte_bpe.rank_file(tokenizers, "byte_bpe_50k.tiktoken"),
+                                          special={"<|endoftext|>": 50256})
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
 
