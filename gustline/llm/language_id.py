@@ -10,22 +10,21 @@ largest share of its words.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import regex
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gustline.llm.scratch import bounded_sample
 from gustline.llm.text_map import with_text_columns
 from gustline.llm.word_hash import split_words
 
-#: The model is fitted on at most this many labelled documents.
-SAMPLE = 1_000
+#: The model is fitted on at most this many distinct texts of each language.
+SAMPLE = 250
 BITS = 16
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 
 
 @dataclass
@@ -138,28 +137,36 @@ class LanguageModel:
 
 
 def fit_languages(documents: DataFrame, text: str = "text", language: str = "lang") -> LanguageModel:
-    """Fit on a bounded sample of the documents that have a language and a text."""
+    """Fit on the documents that have a language and a text: of each language,
+    the ``SAMPLE`` distinct texts of the smallest hashes.  Without any, the
+    model knows no language."""
     known = (documents.where(F.col(language).isNotNull() & (F.length(text) > 0))
-             .select(F.col(text).alias("text"), F.col(language).alias("lang")))
-    sample = bounded_sample(known, SAMPLE).toPandas().sort_values(["text", "lang"])
+             .select(F.col(text).alias("text"), F.col(language).alias("lang"), F.xxhash64(text).alias("rank")))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("rank"))
+    chosen = known.select("lang", "rank").distinct().withColumn("place", place).where(F.col("place") <= SAMPLE).drop("place")
+    sample = (known.join(F.broadcast(chosen), ["lang", "rank"]).dropDuplicates(["lang", "rank"]).select("text", "lang")
+              .toPandas().sort_values(["text", "lang"]))
     return LanguageModel(sorted(sample.lang.unique())).fit(sample.text.tolist(), sample.lang.tolist())
 
 
 def predict_languages(documents: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Append ``lang_pred`` and ``score``, the share of the text in that language.
 
-    A text that is null or has no letter is ``und`` with score 0.
+    A text that is null or has no letter is ``und`` with score 0; so are all
+    texts if the model knows no language.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def predict(texts: pa.Array) -> dict[str, object]:
         own = [t or "" for t in texts.to_pylist()]
         model = shared.value
+        if not model.languages:
+            return {"lang_pred": ["und"] * len(own), "score": np.zeros(len(own))}
         lines = read_lines(own)
         share = np.concatenate((np.zeros((1, len(model.languages))), np.cumsum(model.marginals(lines)[0], 0)))
         total = (share[lines.first[1:]] - share[lines.first[:-1]]) / np.maximum(np.diff(lines.first), 1)[:, None]
-        known = np.array([bool(model.languages) and bool(_LETTER.search(t)) for t in own], bool)
-        best = total.argmax(1) if model.languages else np.zeros(len(own), int)
+        known = np.array([bool(_LETTER.search(t)) for t in own], bool)
+        best = total.argmax(1)
         score = np.where(known, np.clip(total.max(1, initial=0), 0, 1), 0.0)
         return {"lang_pred": [model.languages[b] if k else "und" for b, k in zip(best, known)], "score": score}
 
