@@ -7,10 +7,12 @@ approximate similarities are read off lookup tables by the members' codes, and
 whatever could reach the threshold, given the length of what the codes leave
 out, is reranked by exact cosine.
 
-Only the choice of cells is approximate: a partner at the threshold, displaced
-in a random direction, crosses a border at the probed distance in fewer than
-one case in a thousand.  A cell of any size is worked off in tiles of a bounded
-number of vectors.
+Only the choice of cells is approximate, and only by default: near vectors are
+taken to differ in the directions in which all vectors vary, and a partner at
+the threshold then crosses a border at the probed distance in fewer than one
+case in a thousand.  With ``exact``, every cell that may hold a partner is
+visited.  A cell of any size is worked off in tiles of a bounded number of
+vectors.
 """
 
 from __future__ import annotations
@@ -27,7 +29,8 @@ from gustline.llm.scratch import bounded_sample, stored
 
 #: Centroids and codebooks are fitted on at most this many vectors; every vector is indexed.
 SAMPLE = 20_000
-CELLS = 256
+#: Cells for small tables; from there they grow with the square root of the table.
+CELLS, MOST_CELLS = 256, SAMPLE // 10
 PARTS, CODES = 8, 64
 #: Vectors on either side of a tile.
 TILE = 2048
@@ -65,11 +68,14 @@ def unit_vectors(vectors: pd.Series, width: int) -> tuple[np.ndarray, np.ndarray
 class CoarseIndex:
     """Coarse centroids and the codebooks of the residuals' parts."""
 
-    def __init__(self, sample: np.ndarray):
-        self.centres = _means(sample, CELLS)
+    def __init__(self, sample: np.ndarray, cells: int = CELLS):
+        self.centres = _means(sample, cells)
         rest = sample - self.centres[_nearest(sample, self.centres)]
         self.edges = np.linspace(0, sample.shape[1], min(PARTS, sample.shape[1]) + 1).astype(int)
         self.books = [_means(rest[:, a:b], CODES) for a, b in zip(self.edges, self.edges[1:])]
+        spread = np.linalg.eigvalsh(np.cov(sample.T, bias=True).reshape(sample.shape[1], -1))
+        #: Largest part of a squared displacement that lies in one direction, on average.
+        self.share = spread[-1] / spread.sum() if spread.sum() > 0 else 1.0
 
     def encode(self, rows: np.ndarray, cell: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Codes of the residuals, and the length of what they leave out."""
@@ -113,14 +119,15 @@ def _reachable(ids: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def vector_components(vectors: DataFrame, cosine: float = 0.95, key: str = "vec_id",
-                      vector: str = "embedding") -> DataFrame:
+                      vector: str = "embedding", exact: bool = False) -> DataFrame:
     """Link vectors of a cosine of at least ``cosine``; a row per vector with
     ``vec_id``, ``n_links`` (vectors linked directly), ``component_id``
     (smallest id reachable, itself included) and ``kept``.
 
     Vectors that are null, empty, zero, of another than the usual length, or
     hold null or non-finite components link with nothing.  Rows that agree in
-    id and vector count as one vector, and each gets its result.
+    id and vector count as one vector, and each gets its result.  ``exact`` finds
+    every link, at the cost of visiting more cells.
     """
     rows = vectors.select(F.col(key).alias("vec_id"), F.col(vector).alias("v"),
                           F.xxhash64(key, vector).alias("row"))
@@ -132,8 +139,10 @@ def vector_components(vectors: DataFrame, cosine: float = 0.95, key: str = "vec_
     if not len(fitted):
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
                            F.lit(True).alias("kept"))
-    index = rows.sparkSession.sparkContext.broadcast(CoarseIndex(fitted))
-    reach = REACH * np.sqrt(2 - 2 * cosine) / np.sqrt(width)
+    cells = min(MOST_CELLS, max(CELLS, int(rows.count() ** 0.5)))
+    coarse = CoarseIndex(fitted, cells)
+    index = rows.sparkSession.sparkContext.broadcast(coarse)
+    reach = np.sqrt(2 - 2 * cosine) * (1 if exact else min(1, REACH * np.sqrt(coarse.share)))
 
     def deal(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
