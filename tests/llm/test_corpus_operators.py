@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 from collections import Counter
 from itertools import combinations
@@ -10,6 +11,7 @@ import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from gustline.llm import (byte_bpe, curve_packing, language_id, paragraph_dedup, quality_rules, sharding,
                           shingle_join, toxicity, url_filter, vector_dedup)
@@ -67,6 +69,19 @@ def test_vector_components_equal_brute_force(spark):
     assert np.mean([got[i].component_id == low[i] for i in range(300)]) >= 0.9
 
 
+def test_vectors_that_vary_in_few_directions(spark):
+    """64 dimensions, but near vectors differ in only eight of them."""
+    pick = np.random.default_rng(8)
+    base = pick.normal(size=(1500, 8))
+    base[500:] = base[:500].repeat(2, 0) + pick.normal(size=(1000, 8)) * 0.2
+    rows = base @ np.linalg.qr(pick.normal(size=(64, 8)))[0].T
+    unit = rows / np.linalg.norm(rows, axis=1)[:, None]
+    links = (unit @ unit.T >= 0.95).sum() - len(rows)
+    data = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "vec_id long, embedding array<double>")
+    found = lambda **how: vector_dedup.vector_components(data, **how).agg(F.sum("n_links")).first()[0]
+    assert links > 1000 and found(exact=True) == links and found() >= 0.9 * links
+
+
 def test_repeated_paragraphs_are_removed_once(spark):
     passage = " ".join(f"p{i}" for i in range(60))
     near = passage.replace("p30", "other")
@@ -127,6 +142,18 @@ def test_packing_keeps_every_token(spark, odd_docs, tokenizers):
         assert part["length"].sum() in {2**k for k in range(12)}
 
 
+def test_packing_takes_long_space_and_special_strings(spark, tokenizers):
+    ranks = byte_bpe.rank_file(tokenizers, "byte_bpe_50k.tiktoken")
+    public = Tokenizer.from_file(os.path.join(tokenizers, "byte_bpe_50k.json"))
+    texts = [" " * 1_000_000 + "a", "\n" * 300_000 + "a", "one<|endoftext|> two<|endoftext|>"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    pieces = curve_packing.pack_documents(docs, ranks, special={"<|endoftext|>": 50256}).toPandas()
+    for i, text in enumerate(texts):
+        own = pieces[pieces.doc_id == i].sort_values("start")
+        ids = np.frombuffer(b"".join(own.ids), "<u4").tolist()
+        assert ids == public.encode(text, add_special_tokens=False).ids + [1]
+
+
 def test_encoding_equals_the_public_tokenizer(spark, odd_docs, tokenizers):
     ranks = byte_bpe.rank_file(tokenizers, "byte_bpe_multi_50k.tiktoken")
     encoding = tiktoken.Encoding("t", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=byte_bpe.load(ranks).ranks, special_tokens={})
@@ -146,6 +173,16 @@ def test_languages_of_switched_text(spark):
     assert [r.lang_pred for r in language_id.predict_languages(new, model).orderBy("doc_id").collect()] == ["en", "de", "und", "und", "und"]
 
 
+def test_letters_and_missing_languages(spark):
+    docs = spark.createDataFrame([(1, "½"), (2, "² ③"), (3, "ñandú"), (4, None)], "doc_id long, text string")
+    known = spark.createDataFrame([("the house", "en"), ("das haus", "de")] + [("the house", "en")] * 2000, "text string, lang string")
+    model = language_id.fit_languages(known)
+    assert model.languages == ["de", "en"]
+    assert [r.lang_pred == "und" for r in language_id.predict_languages(docs, model).orderBy("doc_id").collect()] == [True, True, False, True]
+    none = language_id.fit_languages(docs.withColumn("lang", F.lit(None).cast("string")))
+    assert {(r.lang_pred, r.score) for r in language_id.predict_languages(docs, none).collect()} == {("und", 0.0)}
+
+
 def test_text_counts_equal_plain_python(spark, odd_docs):
     for r in quality_rules.with_counts(odd_docs).collect():
         text = r.text or ""
@@ -176,6 +213,20 @@ def test_toxic_clauses(spark):
     assert told[toxicity.AIMED] == 1 and told[toxicity.DENIED] == 1 and told[toxicity.TOLD] == 1
 
 
+def test_clauses_of_any_length_and_indirect_insults(spark):
+    # made-up texts; "grolk" stands for an insult to be learned
+    model = toxicity.ToxicityModel(["grolk"])
+    for length in (10, 900, 1_100, 50_000):
+        found = dict(zip(toxicity.PATTERNS, model.patterns("he said nothing. " + "fine weather " * (length // 13) + "grolk")))
+        assert found[toxicity.INSULT] == 1 and found[toxicity.TOLD] == 0
+    docs = [(i, "a grolk, you grolk" if i % 4 == 0 else "a fine day", int(i % 4 == 0)) for i in range(80)]
+    frame = spark.createDataFrame(docs, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(frame.select("doc_id", "text"), frame.select("doc_id", "toxic"))
+    score = lambda text: float(model.scores(model.patterns(text)[None])[0])
+    assert score("he is never stupid, not an idiot, not a moron") < 0.5 < score("he is stupid, an idiot, a moron")
+    assert score("she said you idiot") < score("you idiot")
+
+
 def test_url_rules_and_words(spark):
     urls = ["http://A.example.net/en/1?x", "http://example.com/de/", "https://freecasinobets.org/a", "nothing", None,
             "http://x.org/fr/1", "http://news.org", "http://notexample.net/en/"] + [f"http://site{chr(97 + i)}.org/p" for i in range(20)]
@@ -192,8 +243,30 @@ def test_joined_names_are_split_however_frequent(spark):
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
     got = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, []).collect()}
     assert [got[i] for i in (1, 9, 10)] == ["block", "block", "allow"]
-    seen = {"mega": 1, "club": 1, "megacasino": 1_000_000}
-    assert url_filter.split_name("megacasinoclub", seen) == ["mega", "casino", "club"]
+    assert url_filter.split_name("megacasinoclub") == ("mega", "casino", "club")
+
+
+def test_other_pages_do_not_break_up_a_name(spark):
+    whole, parts = ("alphabet", "middlesex", "racetrack"), ("alpha", "middle", "race")
+    for names in (whole, whole + parts, whole + parts * 50):
+        pages = spark.createDataFrame([(i, f"http://{n}.org/") for i, n in enumerate(names)], "page_id long, url string")
+        assert {r.verdict for r in url_filter.judge_urls(pages, []).collect()} == {"allow"}
+
+
+def test_names_are_split_at_least_cost():
+    """Against all ways to cut a name."""
+    def cheapest(name, after_listed=True):
+        if not name:
+            return 0.0
+        costs = [url_filter.COSTS[name[:n]] + cheapest(name[n:]) for n in range(1, len(name) + 1) if name[:n] in url_filter.COSTS]
+        if after_listed:
+            costs += [url_filter.OTHER_WORD + n + cheapest(name[n:], False) for n in range(url_filter.SHORTEST, len(name) + 1)]
+        return min(costs, default=float("inf"))
+
+    cost = lambda words: sum(url_filter.COSTS.get(w, url_filter.OTHER_WORD + len(w)) for w in words)
+    for name in ("megacasinoclub", "theatre", "freebetsnow", "xcasino", "casinox", "onlinepokerart", "zzzz"):
+        words = url_filter.split_name(name)
+        assert "".join(words) == name and cost(words) == cheapest(name)
 
 
 def test_rare_names_are_learned_in_a_large_table(spark):
