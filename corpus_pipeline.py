@@ -24,16 +24,29 @@ from gustline.sources.tables import read_table
 LEAST_SHARE = 0.4
 
 
+def wrapped(docs: DataFrame) -> DataFrame:
+    """The texts, and all columns as one, so that a model's columns clash with none."""
+    return docs.select("text", F.struct(*(c for c in docs.columns if c != "text")).alias("document"))
+
+
+def unwrapped(kept: DataFrame, columns: list[str]) -> DataFrame:
+    return kept.select(*(F.col("text") if c == "text" else F.col("document")[c].alias(c) for c in columns))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters or without a main language."""
-    found = predict_languages(docs, fit_languages(docs))
-    return found.where((F.col("lang_pred") != "und") & (F.col("score") >= LEAST_SHARE)).select(docs.columns)
+    """Drop documents without letters or without a main language.  If no
+    document names a language, nothing can be learned and all stay."""
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs
+    found = predict_languages(wrapped(docs), model)
+    return unwrapped(found.where((F.col("lang_pred") != "und") & (F.col("score") >= LEAST_SHARE)), docs.columns)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the base rules or a learned one."""
     rules = fit_rules(docs, read_table(spark, sf_dir, "labels"))
-    return judge_quality(docs, rules).where("kept").select(docs.columns)
+    return unwrapped(judge_quality(wrapped(docs), rules).where("kept"), docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
