@@ -3,7 +3,7 @@ every pair of readings or devices is joined, and every refresh is rebuilt."""
 
 from __future__ import annotations
 
-from .duckdb_report_sql import REGISTRY_CURRENT_CTE
+from .duckdb_report_sql import CURVE_CTE, REGISTRY_CURRENT_CTE
 from .duckdb_sql import DEDUP_CTE, TAGGED_CTE, TYPED_CTE, _with
 
 FARM_WIDE_OUTAGES_SQL = _with(TYPED_CTE, DEDUP_CTE, REGISTRY_CURRENT_CTE) + """,
@@ -92,8 +92,119 @@ SELECT refresh_date, expectation, count(*) FILTER (holds) AS passed, count(*) FI
 FROM judged GROUP BY ALL"""
 
 
+NEIGHBOUR_WIND_CHECK_SQL = _with(TYPED_CTE, DEDUP_CTE, TAGGED_CTE, REGISTRY_CURRENT_CTE) + """,
+pairs AS (
+    SELECT a.turbine_id, b.turbine_id AS neighbour
+    FROM registry_current a JOIN registry_current b ON a.turbine_id <> b.turbine_id
+    WHERE 2 * 6371 * asin(least(1, sqrt(pow(sin(radians(b.latitude - a.latitude) / 2), 2)
+          + cos(radians(a.latitude)) * cos(radians(b.latitude)) * pow(sin(radians(b.longitude - a.longitude) / 2), 2)))) <= 5
+),
+hourly AS (
+    SELECT turbine_id, date_trunc('hour', "timestamp") AS hour, avg(wind_speed) AS speed FROM valid GROUP BY ALL
+),
+compared AS (
+    SELECT h.turbine_id, h.hour, h.speed, avg(n.speed) AS around
+    FROM hourly h JOIN pairs p ON p.turbine_id = h.turbine_id JOIN hourly n ON n.turbine_id = p.neighbour AND n.hour = h.hour
+    GROUP BY ALL
+),
+days AS (
+    SELECT turbine_id, CAST(hour AS DATE) AS "date", count(*) AS hour_count, avg(speed) AS mean_speed,
+           avg(around) AS neighbour_speed, avg(speed) / nullif(avg(around), 0) AS speed_ratio
+    FROM compared GROUP BY ALL
+)
+SELECT *, coalesce(abs(speed_ratio - avg(speed_ratio) OVER w) > 2 * stddev_samp(speed_ratio) OVER w + 1e-9, false) AS is_anomaly
+FROM days WINDOW w AS (PARTITION BY turbine_id)"""
+
+PERFORMANCE_CHANGE_POINTS_SQL = _with(TYPED_CTE, DEDUP_CTE, TAGGED_CTE, CURVE_CTE) + """,
+days AS (
+    SELECT v.turbine_id, v."date", sum(v.power_output) AS power, sum(c.avg_power) AS expected,
+           sum(v.power_output - c.avg_power) AS surplus
+    FROM valid v JOIN curve c ON c.turbine_id = v.turbine_id AND c.speed_bin = CAST(floor(v.wind_speed) AS INTEGER)
+    GROUP BY ALL
+),
+summed AS (
+    SELECT *, sum(surplus) OVER (PARTITION BY turbine_id ORDER BY "date") AS running,
+           max("date") OVER (PARTITION BY turbine_id) AS last_date FROM days
+),
+tops AS (
+    SELECT turbine_id, max(CASE WHEN abs(running) > 1e-9 THEN running ELSE 0 END) AS top
+    FROM summed WHERE "date" < last_date GROUP BY 1
+),
+turning AS (
+    SELECT s.turbine_id, t.top, min(s."date") AS turn FROM summed s JOIN tops t ON t.turbine_id = s.turbine_id
+    WHERE s."date" < s.last_date AND s.running >= t.top - 1e-9 GROUP BY ALL
+),
+rated AS (
+    SELECT d.turbine_id, count(*) AS day_count, min("date") FILTER ("date" > turn) AS change_date,
+           sum(power) FILTER ("date" <= turn) / nullif(sum(expected) FILTER ("date" <= turn), 0) AS ratio_before,
+           sum(power) FILTER ("date" > turn) / nullif(sum(expected) FILTER ("date" > turn), 0) AS ratio_after,
+           CASE WHEN max(surplus) - min(surplus) <= 1e-9 THEN 0
+                ELSE any_value(top) / (stddev_samp(surplus) * sqrt(count(*))) END AS score
+    FROM days d JOIN turning t ON t.turbine_id = d.turbine_id GROUP BY 1
+)
+SELECT *, score > 2 AS dropped FROM rated"""
+
+FARM_PRODUCTION_MONTHLY_SQL = _with(TYPED_CTE, DEDUP_CTE, TAGGED_CTE) + """,
+hourly AS (
+    SELECT turbine_id, date_trunc('hour', "timestamp") AS hour, avg(power_output) AS metered,
+           min("timestamp") AS first_time, max("timestamp") AS last_time
+    FROM valid GROUP BY ALL
+),
+ahead AS (
+    SELECT *, lead(hour) OVER w AS next_hour, lead(first_time) OVER w AS next_time
+    FROM hourly WINDOW w AS (PARTITION BY turbine_id ORDER BY hour)
+),
+slots AS (
+    SELECT turbine_id, hour, metered FROM hourly
+    UNION ALL
+    SELECT turbine_id, unnest(generate_series(hour + INTERVAL 1 HOUR, next_hour - INTERVAL 1 HOUR, INTERVAL 1 HOUR)), NULL
+    FROM ahead WHERE next_time <= last_time + INTERVAL 30 DAY
+),
+versions AS (SELECT DISTINCT turbine_id, data_group, rated_power_mw, status, updated_at AT TIME ZONE 'UTC' AS since FROM turbine_registry),
+registered AS (
+    SELECT s.*, v.data_group, v.rated_power_mw AS rated, v.status,
+           row_number() OVER (PARTITION BY s.turbine_id, s.hour
+                              ORDER BY since <= s.hour DESC, CASE WHEN since <= s.hour THEN since END DESC, since) AS rn
+    FROM slots s JOIN versions v ON v.turbine_id = s.turbine_id
+),
+known AS (SELECT * FROM registered WHERE rn = 1 AND rated > 0 AND rated < 'infinity'::DOUBLE),
+loads AS (
+    SELECT data_group, hour, sum(metered) / sum(rated) AS load FROM known WHERE metered IS NOT NULL GROUP BY ALL
+),
+filled AS (
+    SELECT k.*, CASE WHEN metered IS NULL THEN rated * load END AS estimated
+    FROM known k LEFT JOIN loads l ON l.data_group = k.data_group AND l.hour = k.hour
+    WHERE metered IS NOT NULL OR status IS DISTINCT FROM 'decommissioned'
+)
+SELECT data_group, CAST(date_trunc('month', hour) AS DATE) AS month, count(metered) AS metered_hours,
+       count(estimated) AS estimated_hours, count(*) - count(metered) - count(estimated) AS open_hours,
+       coalesce(sum(metered), 0) AS metered_mwh, coalesce(sum(estimated), 0) AS estimated_mwh,
+       (coalesce(sum(metered), 0) + coalesce(sum(estimated), 0))
+           / sum(rated) FILTER (coalesce(metered, estimated) IS NOT NULL) AS capacity_factor
+FROM filled GROUP BY ALL"""
+
+DEVICE_ID_RECOVERY_SQL = _with(TYPED_CTE, DEDUP_CTE, TAGGED_CTE) + r""",
+ids AS (SELECT DISTINCT turbine_id, lower(trim(turbine_id, E' \t\r\n')) AS plain FROM turbine_registry),
+alike AS (
+    SELECT v.turbine_id, v."timestamp", v.appended_at, v.wind_speed, v.wind_direction, v.power_output,
+           CASE WHEN count(*) = 1 THEN min(i.turbine_id) END AS registered_id
+    FROM valid v JOIN ids i ON i.plain = lower(trim(v.turbine_id, E' \t\r\n'))
+    WHERE v.turbine_id NOT IN (SELECT turbine_id FROM ids) GROUP BY ALL
+)
+SELECT turbine_id, "timestamp", registered_id,
+       CASE WHEN registered_id IS NULL THEN 'ambiguous'
+            WHEN EXISTS (SELECT 1 FROM valid v WHERE v.turbine_id = registered_id AND v."timestamp" = a."timestamp") THEN 'taken'
+            WHEN row_number() OVER (PARTITION BY registered_id, "timestamp" ORDER BY appended_at DESC, turbine_id) > 1 THEN 'taken'
+            ELSE 'recovered' END AS outcome, wind_speed, wind_direction, power_output
+FROM alike a"""
+
+
 def comparisons() -> dict[str, str]:
     return {
+        "neighbour_wind_check": NEIGHBOUR_WIND_CHECK_SQL,
+        "performance_change_points": PERFORMANCE_CHANGE_POINTS_SQL,
+        "farm_production_monthly": FARM_PRODUCTION_MONTHLY_SQL,
+        "device_id_recovery": DEVICE_ID_RECOVERY_SQL,
         "farm_wide_outages": FARM_WIDE_OUTAGES_SQL,
         "fill_error_by_distance": FILL_ERROR_BY_DISTANCE_SQL,
         "peer_comparison_monthly": PEER_COMPARISON_MONTHLY_SQL,
