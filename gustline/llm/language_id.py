@@ -138,12 +138,15 @@ class LanguageModel:
 
 def fit_languages(documents: DataFrame, text: str = "text", language: str = "lang") -> LanguageModel:
     """Fit on the documents that have a language and a text: of each language,
-    the ``SAMPLE`` distinct texts of the smallest hashes.  Without any, the
-    model knows no language."""
+    ``SAMPLE`` distinct texts chosen by their hashes, or all if it has fewer.
+    Without any, the model knows no language."""
     known = (documents.where(F.col(language).isNotNull() & (F.length(text) > 0))
              .select(F.col(text).alias("text"), F.col(language).alias("lang"), F.xxhash64(text).alias("rank")))
+    # A few times as many as needed are picked by hash where they lie, and ranked.
+    texts = known.select("lang", "rank").distinct()
+    some = texts.join(F.broadcast(texts.groupBy("lang").count()), "lang").where(F.pmod("rank", "count") < 4 * SAMPLE)
     place = F.row_number().over(Window.partitionBy("lang").orderBy("rank"))
-    chosen = known.select("lang", "rank").distinct().withColumn("place", place).where(F.col("place") <= SAMPLE).drop("place")
+    chosen = some.withColumn("place", place).where(F.col("place") <= SAMPLE).select("lang", "rank")
     sample = (known.join(F.broadcast(chosen), ["lang", "rank"]).dropDuplicates(["lang", "rank"]).select("text", "lang")
               .toPandas().sort_values(["text", "lang"]))
     return LanguageModel(sorted(sample.lang.unique())).fit(sample.text.tolist(), sample.lang.tolist())
