@@ -79,7 +79,7 @@ def long_form_stats(df: DataFrame, keys: tuple[str, ...], measures: tuple[str, .
         c = F.col(m)
         aggs += [
             F.min(c).alias(f"__min_{i}"), F.max(c).alias(f"__max_{i}"),
-            F.avg(c).alias(f"__avg_{i}"), F.stddev_samp(c).alias(f"__std_{i}"),
+            bounded_mean(c).alias(f"__avg_{i}"), F.stddev_samp(c).alias(f"__std_{i}"),
             F.count(c).alias(f"__n_{i}"),
         ]
     wide = df.groupBy(*keys).agg(*aggs)

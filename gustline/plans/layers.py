@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as _dt
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.rules import TELEMETRY_EXPECTATIONS, TELEMETRY_RULES
@@ -198,9 +198,11 @@ class Layers:
 
     @cached_property
     def anomalies(self) -> DataFrame:
-        """Anomalous imputed rows with the six metrics of their day."""
-        hits = self.flagged.filter(F.col("is_anomaly")).select(*IMPUTED_COLUMNS)
-        return anomalies_from(hits, self.summary, self.spec)
+        """Anomalous imputed rows with the six metrics of their day.  The
+        day's anomalies are counted among these rows alone."""
+        day = Window.partitionBy(*self.spec.day_keys)
+        hits = self.flagged.filter(F.col("is_anomaly")).withColumn("anomaly_count", F.count(F.lit(1)).over(day))
+        return hits.select(*IMPUTED_COLUMNS, *DAY_METRICS, F.lit(True).alias("is_anomaly"))
 
     @cached_property
     def quality(self) -> DataFrame:

@@ -397,22 +397,14 @@ def fleet_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Fleet-wide daily counts of devices and of valid, quarantined,
     missing, filled and anomalous readings."""
     lay = _layers(spark, root)
-    quality = lay.quality.filter(F.col("date").isNotNull()).groupBy("date").agg(
-        F.sum("valid_record_count").alias("valid_count"),
-        F.sum("quarantine_record_count").alias("quarantine_count"),
-        F.sum("missing_interval_count").alias("missing_count"),
-    )
-    summary = lay.summary.groupBy("date").agg(
-        F.count(F.lit(1)).alias("devices"),
-        F.sum("anomaly_count").alias("anomaly_count"),
-    )
-    filled = lay.fill_plan.filter("filled").groupBy("date").agg(F.count(F.lit(1)).alias("filled_count"))
-    out = quality.join(summary, "date", "left").join(filled, "date", "left")
-    return out.select(
-        "date",
-        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in
-          ("devices", "valid_count", "quarantine_count", "missing_count", "filled_count", "anomaly_count")],
-    )
+    # One pass over the flagged rows says all but the quarantined count.
+    counts = {"devices": F.lit(1), "valid_count": F.count_if(~F.col("is_missing_row")), "quarantine_count": F.lit(0),
+              "missing_count": F.count_if("is_missing_row"), "filled_count": F.count_if("is_imputed"),
+              "anomaly_count": F.count_if("is_anomaly")}
+    device_days = lay.flagged.groupBy(*DAY).agg(*(c.alias(n) for n, c in counts.items())).select("date", *counts)
+    quarantined = lay.quarantine.where("date IS NOT NULL").groupBy("date").agg(F.count(F.lit(1)).alias("quarantine_count")).select(
+        "date", *(F.col(n) if n == "quarantine_count" else F.lit(0).alias(n) for n in counts))
+    return device_days.unionByName(quarantined).groupBy("date").agg(*(F.sum(n).cast("bigint").alias(n) for n in counts))
 
 
 def worst_devices_top20(spark: SparkSession, root: str, top: int = 20) -> DataFrame:

@@ -44,6 +44,13 @@ def test_full_refresh_laws_and_rerun(spark, root, scratch_dir):
     assert before == after
 
 
+def test_cutoffs_with_a_time_zone(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    ends = [t.astimezone(dt.timezone(dt.timedelta(hours=5))) for t in incremental.default_cutoffs(landed_lines(spark, root), 2)]
+    merged = incremental.incremental_silver_merge(spark, root, [*ends, ends[0]])
+    assert merged.count() == Layers(landed_lines(spark, root)).deduplicated.count()
+
+
 def test_late_line_impact_matches_two_summaries(spark, root):
     lines = landed_lines(spark, root)
     cutoff = lines.select(F.max("appended_at")).first()[0] - dt.timedelta(days=7)
