@@ -74,8 +74,8 @@ class CoarseIndex:
         self.edges = np.linspace(0, sample.shape[1], min(PARTS, sample.shape[1]) + 1).astype(int)
         self.books = [_means(rest[:, a:b], CODES) for a, b in zip(self.edges, self.edges[1:])]
         spread = np.linalg.eigvalsh(np.cov(sample.T, bias=True).reshape(sample.shape[1], -1))
-        #: Largest part of a squared displacement that lies in one direction, on average.
-        self.share = spread[-1] / spread.sum() if spread.sum() > 0 else 1.0
+        #: Part of a squared displacement that lies across a border, on average: both follow the vectors' spread.
+        self.share = (spread**2).sum() / spread.sum() ** 2 if spread.sum() > 0 else 1.0
 
     def encode(self, rows: np.ndarray, cell: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Codes of the residuals, and the length of what they leave out."""
