@@ -15,7 +15,8 @@ import tiktoken
 
 from gustline.llm.byte_bpe import SPLIT_PATTERN, load
 
-_LONG_SPACE = re.compile(r"\s{10000}")
+LONG = 10_000
+_LONG_SPACE = re.compile(rf"\s{{{LONG}}}")
 
 
 class TextEncoder:
@@ -37,7 +38,7 @@ class TextEncoder:
         return self._ordinary(text)
 
     def _ordinary(self, text: str) -> np.ndarray:
-        if _LONG_SPACE.search(text):
+        if len(text) >= LONG and _LONG_SPACE.search(text):
             return load(self.ranks).encode([text])[0].astype(np.uint32)
         return self.encoding.encode_to_numpy(text, disallowed_special=())
 
