@@ -199,8 +199,45 @@ SELECT turbine_id, "timestamp", registered_id,
 FROM alike a"""
 
 
+# The distribution's spread (1 / shape) by halving an interval 60 times.
+WIND_RESOURCE_BY_SECTOR_SQL = _with(TYPED_CTE, DEDUP_CTE, TAGGED_CTE).replace("WITH", "WITH RECURSIVE", 1) + """,
+readings AS (
+    SELECT turbine_id, CAST(floor((wind_direction - 15) / 30) + 1 AS INTEGER) % 12 AS sector, wind_speed FROM valid
+),
+logs AS (
+    SELECT turbine_id, sector, max(wind_speed) AS top, list(ln(wind_speed)) AS xs
+    FROM readings WHERE wind_speed > 0 GROUP BY ALL HAVING count(DISTINCT wind_speed) > 1
+),
+search AS (
+    SELECT turbine_id, sector, top, [x - ln(top) for x in xs] AS ys, CAST(0 AS DOUBLE) AS low, ln(top) - list_avg(xs) AS high, 0 AS step
+    FROM logs
+    UNION ALL
+    SELECT turbine_id, sector, top, ys, CASE WHEN above THEN u ELSE low END, CASE WHEN above THEN high ELSE u END, step + 1
+    FROM (SELECT *, (low + high) / 2 AS u,
+                 list_sum([y * exp(y * 2 / (low + high)) for y in ys]) / list_sum([exp(y * 2 / (low + high)) for y in ys])
+                 - list_avg(ys) > (low + high) / 2 AS above
+          FROM search WHERE step < 60)
+),
+fitted AS (SELECT turbine_id, sector, 1 / high AS shape, top * list_avg([exp(y / high) for y in ys]) ** high AS scale FROM search WHERE step = 60)
+SELECT d.turbine_id, CAST(s.sector AS INTEGER) AS sector, count(r.wind_speed) AS reading_count,
+       count(r.wind_speed) / any_value(d.total) AS frequency, avg(r.wind_speed) AS mean_speed,
+       any_value(f.shape) AS weibull_shape, any_value(f.scale) AS weibull_scale
+FROM (SELECT turbine_id, count(*) AS total FROM readings GROUP BY 1) d CROSS JOIN range(12) AS s(sector)
+LEFT JOIN readings r ON r.turbine_id = d.turbine_id AND r.sector = s.sector
+LEFT JOIN fitted f ON f.turbine_id = d.turbine_id AND f.sector = s.sector
+GROUP BY d.turbine_id, s.sector"""
+
+DEVICE_SESSIONS_SQL = _with(TYPED_CTE) + """,
+times AS (SELECT DISTINCT turbine_id, "timestamp" AS t FROM typed WHERE turbine_id IS NOT NULL AND "timestamp" IS NOT NULL),
+marked AS (SELECT *, coalesce(t - lag(t) OVER (PARTITION BY turbine_id ORDER BY t) > INTERVAL 4 HOUR, true) AS begins FROM times),
+numbered AS (SELECT *, count(*) FILTER (begins) OVER (PARTITION BY turbine_id ORDER BY t) AS session FROM marked)
+SELECT turbine_id, min(t) AS session_start, max(t) AS session_end, count(*) AS reading_count
+FROM numbered GROUP BY turbine_id, session"""
+
+
 def comparisons() -> dict[str, str]:
     return {
+        "wind_resource_by_sector": WIND_RESOURCE_BY_SECTOR_SQL,
         "neighbour_wind_check": NEIGHBOUR_WIND_CHECK_SQL,
         "performance_change_points": PERFORMANCE_CHANGE_POINTS_SQL,
         "farm_production_monthly": FARM_PRODUCTION_MONTHLY_SQL,
