@@ -125,45 +125,68 @@ def _runs(docs: DataFrame, gone: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(find, schema)
 
 
+def _outside(spans: list, taken: list) -> list[tuple]:
+    """The parts of ``spans`` that lie outside ``taken``, both in order."""
+    out, k = [], 0
+    for low, high, *rest in spans:
+        while k < len(taken) and taken[k][1] <= low:
+            k += 1
+        at = k
+        while at < len(taken) and taken[at][0] < high:
+            if taken[at][0][0] > low[0]:
+                out.append((low, taken[at][0], *rest))
+            low = max(low, taken[at][1])
+            at += 1
+        if low[0] < high[0]:
+            out.append((low, high, *rest))
+    return out
+
+
+def _extend(spans: list[list], low: tuple, high: tuple) -> None:
+    """Add a span that starts no earlier than the last one, joined to it if they touch."""
+    if spans and low[0] <= spans[-1][1][0]:
+        spans[-1][1] = high
+    else:
+        spans.append([low, high])
+
+
 def spare_spans(runs: list[Row], size: int) -> list[tuple]:
     """Join the runs of one document that stand earlier elsewhere into spans,
-    less the words of runs whose first place is here."""
-    spans, stay, reach = [], [], (0, 0, 0)  # an edge is a word, a character and a line
+    less the words of runs whose first place is here.
+
+    Where such words would keep a repeated run whole, that run goes all the
+    same: its words stand at its first place.
+    """
+    spans, stay, repeats, reach = [], [], [], (0, 0, 0)  # an edge is a word, a character and a line
     for r in sorted(runs, key=lambda r: r.at):
         low, high = (r.at, r.start, r.line), (r.at + size, r.end, r.last_line)
         if r.first:
-            if stay and low <= stay[-1][1]:
-                stay[-1][1] = high
-            else:
-                stay.append([low, high])
-        elif high > reach:
-            low = max(low, reach)
-            if spans and low == spans[-1][1] and r.kept_doc_id == spans[-1][2]:
-                spans[-1][1] = high
-            else:
-                spans.append([low, high, r.kept_doc_id, r.kept_line])
-            reach = high
-    out, k = [], 0
-    for low, high, *kept in spans:
-        while k < len(stay) and stay[k][1] <= low:
+            _extend(stay, low, high)
+            continue
+        repeats.append((low, high))
+        low = max(low, reach)
+        if spans and low == spans[-1][1] and r.kept_doc_id == spans[-1][2]:
+            spans[-1][1] = high
+        else:
+            spans.append([low, high, r.kept_doc_id, r.kept_line])
+        reach = high
+    covered, k = [], 0
+    for low, high in repeats:
+        while k < len(stay) and stay[k][1][0] < high[0]:
             k += 1
-        at = k
-        while at < len(stay) and stay[at][0] < high:
-            if stay[at][0] > low:
-                out.append((low, stay[at][0], *kept))
-            low = max(low, stay[at][1])
-            at += 1
-        if low < high:
-            out.append((low, high, *kept))
-    return [(low[2], low[1], high[1], high[0] - low[0], *kept) for low, high, *kept in out]
+        if k < len(stay) and stay[k][0][0] <= low[0]:
+            _extend(covered, low, high)
+    return [(low[2], low[1], high[1], high[0] - low[0], *kept)
+            for low, high, *kept in _outside(spans, _outside(stay, covered))]
 
 
 def repeated_runs(docs: DataFrame, gone: DataFrame, size: int) -> DataFrame:
     """Spans of words in which every run of ``size`` words stands earlier, too.
 
     ``docs`` has ``doc_id``, ``text_id`` and ``text``; the lines listed in
-    ``gone`` are passed over.  The first place of each run stays whole, so every
-    repeated run is still there once when all spans are cut out.
+    ``gone`` are passed over.  When all spans are cut out, no repeated run stands
+    twice, and each of its words is still there.  The run itself stays whole at
+    its first place, unless a run that stands still earlier lies across it.
     """
     runs = stored(_runs(docs, gone, size), "runs")
     place = F.struct("doc_id", "text_id", "at", "line")

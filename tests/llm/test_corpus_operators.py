@@ -10,11 +10,12 @@ from itertools import combinations
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from gustline.llm import (byte_bpe, curve_packing, language_id, paragraph_dedup, quality_rules, sharding,
-                          shingle_join, toxicity, url_filter, vector_dedup)
+                          shared_runs, shingle_join, toxicity, url_filter, vector_dedup)
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 
@@ -116,6 +117,42 @@ def test_repeated_runs_are_found_across_and_within_lines(spark):
     assert rest == {0: texts[0], 1: f"{own[1]} {own[2]}", 2: f"ü {own[3]}\nend", 3: texts[3], 4: " ".join(loop.split()[:60])}
 
 
+def test_a_run_within_a_longer_shared_passage_stands_once(spark):
+    """Runs around the inner one first stand in document 1 and cover all its words there."""
+    passage = [f"p{i}" for i in range(54)]
+    inner = " ".join(passage[2:52])
+    texts = [f"a {inner} b", f"c {' '.join(passage)} d", f"e {' '.join(passage)} f"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    # other words on the same line, or the lines would count as similar
+    docs = docs.withColumn("text", F.concat("text", *(F.concat(F.lit(f" x{i}-"), "doc_id") for i in range(40))))
+    rest = {r.doc_id: " ".join(r.text.split()[:-40]) for r in
+            paragraph_dedup.without_paragraphs(docs, paragraph_dedup.repeated_paragraphs(docs)).collect()}
+    assert rest == {0: texts[0], 1: "c p0 p1 p52 p53 d", 2: "e f"}
+
+
+@pytest.mark.parametrize("size", [3, 4])
+def test_spare_spans_leave_every_run_once(size):
+    """All runs of made-up documents over few words, against plain Python."""
+    pick = np.random.default_rng(size)
+    for _ in range(200):
+        docs = [pick.integers(0, 3, pick.integers(0, 25)).tolist() for _ in range(4)]
+        places = {}
+        for d, words in enumerate(docs):
+            for at in range(len(words) - size + 1):
+                places.setdefault(tuple(words[at:at + size]), []).append((d, at))
+        cut = [set() for _ in docs]
+        for d, words in enumerate(docs):
+            runs = [Row(at=at, start=2 * at, end=2 * (at + size) - 1, line=0, last_line=0, first=(d, at) == own[0],
+                        kept_doc_id=own[0][0], kept_line=0) for own in places.values() if len(own) > 1 for e, at in own if e == d]
+            for _, start, end, n_words, *_ in shared_runs.spare_spans(runs, size):
+                span = range((start + 1) // 2, (end + 1) // 2)
+                assert len(span) == n_words > 0 and not cut[d] & set(span)
+                cut[d] |= set(span)
+        for own in places.values():
+            assert sum(not cut[d] & set(range(at, at + size)) for d, at in own) <= 1
+        assert {w for words in docs for w in words} == {w for d, words in enumerate(docs) for i, w in enumerate(words) if i not in cut[d]}
+
+
 @pytest.mark.parametrize("sizes,shards", [([5, 1, 1, 1, 5, 2], 3), ([9], 4), ([], 2), ([1] * 10, 4), ([3, 0, 8, 2, 2, 7], 2)])
 def test_shard_cuts_are_minimax(sizes, shards):
     cuts = sharding.shard_cuts(sizes, shards)
