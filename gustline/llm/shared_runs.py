@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from gustline.llm.bit_join import rows_with_keys
 from gustline.llm.scratch import stored
 from gustline.llm.text_map import raw_texts, text_slices
 from gustline.llm.word_hash import Words, mix, split_words
@@ -189,6 +190,9 @@ def repeated_runs(docs: DataFrame, gone: DataFrame, size: int) -> DataFrame:
     its first place, unless a run that stands still earlier lies across it.
     """
     runs = stored(_runs(docs, gone, size), "runs")
+    # Most runs stand once: counting hashes alone tells which rows are worth moving.
+    twice = stored(runs.groupBy("run").count().where("count > 1").select("run"), "runs-met-twice")
+    runs = stored(rows_with_keys(runs, twice, "run"), "repeated-runs")
     place = F.struct("doc_id", "text_id", "at", "line")
     met = runs.groupBy("run").agg(F.min(place).alias("kept"), F.max(place).alias("last")).where("kept <> last")
     one = F.struct("at", "start", "end", "line", "last_line", place.eqNullSafe(F.col("kept")).alias("first"),
