@@ -12,7 +12,8 @@ taken to differ in the directions in which all vectors vary, and a partner at
 the threshold then crosses a border at the probed distance in fewer than one
 case in a thousand.  With ``exact``, every cell that may hold a partner is
 visited.  A cell of any size is worked off in tiles of a bounded number of
-vectors.
+vectors.  Vectors are compared with those of their own length only; each length
+has cells of its own.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ SAMPLE = 20_000
 #: Cells for small tables; from there they grow with the square root of the table.
 CELLS, MOST_CELLS = 256, SAMPLE // 10
 PARTS, CODES = 8, 64
+RARE_CELLS = 256
 #: Vectors on either side of a tile.
 TILE = 2048
 #: Standard deviations of a random displacement that probing allows for.
@@ -73,9 +75,10 @@ class CoarseIndex:
         rest = sample - self.centres[_nearest(sample, self.centres)]
         self.edges = np.linspace(0, sample.shape[1], min(PARTS, sample.shape[1]) + 1).astype(int)
         self.books = [_means(rest[:, a:b], CODES) for a, b in zip(self.edges, self.edges[1:])]
-        spread = np.linalg.eigvalsh(np.cov(sample.T, bias=True).reshape(sample.shape[1], -1))
+        spread = sample - sample.mean(0)
+        spread = spread.T @ spread if len(sample) > sample.shape[1] else spread @ spread.T
         #: Part of a squared displacement that lies across a border, on average: both follow the vectors' spread.
-        self.share = (spread**2).sum() / spread.sum() ** 2 if spread.sum() > 0 else 1.0
+        self.share = (spread**2).sum() / np.trace(spread) ** 2 if np.trace(spread) > 0 else 1.0
 
     def encode(self, rows: np.ndarray, cell: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Codes of the residuals, and the length of what they leave out."""
@@ -106,6 +109,29 @@ class CoarseIndex:
         return q[exact], m[exact]
 
 
+class VectorIndex:
+    """A coarse index for each length of the sampled vectors, their cells numbered through.
+    Lengths that the sample lacks are rare; they share ``RARE_CELLS`` more."""
+
+    def __init__(self, sample: pd.Series, total: int):
+        self.coarse, cells = {}, 0
+        for width, same in sample.groupby(sample.map(len)):
+            unit = unit_vectors(same, width)[1]
+            if len(unit):
+                wanted = int((total * len(same) / len(sample)) ** 0.5)
+                self.coarse[width] = CoarseIndex(unit, min(MOST_CELLS, max(CELLS, wanted))), cells
+                cells += len(self.coarse[width][0].centres)
+
+    def of(self, width: int) -> tuple[CoarseIndex, int]:
+        """The index for vectors of a length, and the number of its first cell."""
+        return self.coarse.get(width) or (CoarseIndex(np.eye(1, width), 1), -1 - width % RARE_CELLS)
+
+
+def _by_length(part: pd.DataFrame) -> Iterator[tuple[int, pd.DataFrame]]:
+    lengths = part.v.map(lambda v: 0 if v is None else len(v))
+    return ((width, same) for width, same in part.groupby(lengths) if width)
+
+
 def _reachable(ids: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Smallest id that each entry reaches over the links ``a`` to ``b``."""
     names, low = np.unique(ids, return_inverse=True)
@@ -124,36 +150,31 @@ def vector_components(vectors: DataFrame, cosine: float = 0.95, key: str = "vec_
     ``vec_id``, ``n_links`` (vectors linked directly), ``component_id``
     (smallest id reachable, itself included) and ``kept``.
 
-    Vectors that are null, empty, zero, of another than the usual length, or
-    hold null or non-finite components link with nothing.  Rows that agree in
-    id and vector count as one vector, and each gets its result.  ``exact`` finds
-    every link, at the cost of visiting more cells.
+    Vectors that are null, empty or zero, or hold null or non-finite components
+    link with nothing, and no vector links with one of another length.  Rows that
+    agree in id and vector count as one vector, and each gets its result.
+    ``exact`` finds every link, at the cost of visiting more cells.
     """
     rows = vectors.select(F.col(key).alias("vec_id"), F.col(vector).alias("v"),
                           F.xxhash64(key, vector).alias("row"))
-    usual = rows.where("size(v) > 0").groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    width = usual.n if usual else 1
-    sample = bounded_sample(rows.where(F.size("v") == width).select("vec_id", "v"), SAMPLE).toPandas()
-    sample = sample.sort_values("vec_id").v
-    fitted = unit_vectors(sample, width)[1]
-    if not len(fitted):
+    sample = bounded_sample(rows.where(F.size("v") > 0).select("vec_id", "v"), SAMPLE).toPandas()
+    if not len(sample):
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
                            F.lit(True).alias("kept"))
-    cells = min(MOST_CELLS, max(CELLS, int(rows.count() ** 0.5)))
-    coarse = CoarseIndex(fitted, cells)
-    index = rows.sparkSession.sparkContext.broadcast(coarse)
-    reach = np.sqrt(2 - 2 * cosine) * (1 if exact else min(1, REACH * np.sqrt(coarse.share)))
+    index = rows.sparkSession.sparkContext.broadcast(VectorIndex(sample.sort_values("vec_id").v, rows.count()))
 
     def deal(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            good, unit = unit_vectors(part.v, width)
-            part = part[good]
-            for a in range(0, len(part), 1000):
-                some, at = part.iloc[a:a + 1000], unit[a:a + 1000]
-                if len(some):
-                    yield some.assign(cell=_nearest(at, index.value.centres), asks=False)
-                    q, cell = index.value.probes(at, reach)
-                    yield some.iloc[q].assign(cell=cell, asks=True)
+            for width, same in _by_length(part):
+                coarse, first = index.value.of(width)
+                reach = np.sqrt(2 - 2 * cosine) * (1 if exact else min(1, REACH * np.sqrt(coarse.share)))
+                good, unit = unit_vectors(same.v, width)
+                same = same[good]
+                for a in range(0, len(same), 1000):
+                    some, at = same.iloc[a:a + 1000], unit[a:a + 1000]
+                    yield some.assign(cell=first + _nearest(at, coarse.centres), asks=False)
+                    q, cell = coarse.probes(at, reach)
+                    yield some.iloc[q].assign(cell=first + cell, asks=True)
 
     kind = rows.schema["vec_id"].dataType.simpleString()
     item = rows.schema["v"].dataType.simpleString()
@@ -168,14 +189,18 @@ def vector_components(vectors: DataFrame, cosine: float = 0.95, key: str = "vec_
              .withColumn("j", F.explode(side(F.col("q"), F.col("asks")))).drop("m", "q"))
 
     def link(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
-        queries, members = part[part.asks], part[~part.asks]
-        q, m = index.value.links(unit_vectors(queries.v, width)[1], unit_vectors(members.v, width)[1], int(key[0]), cosine)
-        other = queries.row.to_numpy()[q] != members.row.to_numpy()[m]
-        q, m = q[other], m[other]
-        both = pd.concat([queries, members])[["vec_id", "row"]]
-        both["n"] = np.bincount(q, minlength=len(both))
-        both["low"] = _reachable(both.vec_id.to_numpy(), q, m + len(queries))
-        return both[(both.n > 0) | (both.low != both.vec_id)]
+        linked = []
+        for width, same in _by_length(part):
+            coarse, first = index.value.of(width)
+            queries, members = same[same.asks], same[~same.asks]
+            q, m = coarse.links(unit_vectors(queries.v, width)[1], unit_vectors(members.v, width)[1], int(key[0]) - first, cosine)
+            other = queries.row.to_numpy()[q] != members.row.to_numpy()[m]
+            q, m = q[other], m[other]
+            both = pd.concat([queries, members])[["vec_id", "row"]]
+            both["n"] = np.bincount(q, minlength=len(both))
+            both["low"] = _reachable(both.vec_id.to_numpy(), q, m + len(queries))
+            linked.append(both[(both.n > 0) | (both.low != both.vec_id)])
+        return pd.concat(linked)
 
     found = stored(tiled.groupBy("cell", "i", "j").applyInPandas(link, f"vec_id {kind}, row long, n long, low {kind}"),
                    "vector-links")

@@ -70,6 +70,19 @@ def test_vector_components_equal_brute_force(spark):
     assert np.mean([got[i].component_id == low[i] for i in range(300)]) >= 0.9
 
 
+@pytest.mark.parametrize("sampled", [True, False])
+def test_vectors_of_every_length_are_linked(spark, monkeypatch, sampled):
+    """Also those of lengths that the sample lacks; lengths 3 and 259 share a cell then."""
+    if not sampled:
+        monkeypatch.setattr(vector_dedup, "SAMPLE", 1)
+    ones = lambda n, last=1.0: [1.0] * (n - 1) + [last]
+    rows = [ones(259), ones(259, 1.5), ones(3), ones(3), ones(3, -1.0), ones(40), ones(39), [], [2.0], [7.0], [-1.0]]
+    data = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in vector_dedup.vector_components(data).collect()}
+    pairs = {0: 0, 1: 0, 2: 2, 3: 2, 8: 8, 9: 8}
+    assert got == {i: (int(i in pairs), pairs.get(i, i)) for i in range(len(rows))}
+
+
 def test_vectors_that_vary_in_few_directions(spark):
     """64 dimensions, but near vectors differ in only eight of them."""
     pick = np.random.default_rng(8)
