@@ -277,16 +277,19 @@ def _across(lists: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
 
     Lists are cut into blocks of one component; blocks are paired and skipped
     by their sizes, positions and sketches before any of their entries are.
+    The entries of a pair's smaller block are fetched first: next to one large
+    component, many small ones would each fetch all of its entries.
     """
     held = Window.partitionBy("shingle")
     lists = stored(lists.withColumns({"first": F.min("component").over(held), "last": F.max("component").over(held)})
                    .where("first <> last").drop("first", "last"), "open-lists")
     blocks = (lists.groupBy("shingle", "component")
               .agg(F.min("n").alias("low"), F.max("n").alias("high"), F.max(F.col("n") - F.col("position")).alias("rest"),
-                   F.when(F.min("doc") == F.max("doc"), F.min("doc")).alias("doc"))
+                   F.when(F.min("doc") == F.max("doc"), F.min("doc")).alias("doc"),
+                   F.struct(F.count(F.lit(1)), "component").alias("rank"))
               .join(sketches, "doc", "left"))
     a, b = blocks.alias("a"), blocks.alias("b")
-    met = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") < F.col("b.component"))
+    met = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.rank") < F.col("b.rank"))
                  & (F.col("a.high") * 100 >= F.col("b.low") * percent)
                  & (F.col("b.high") * 100 >= F.col("a.low") * percent)
                  & (F.least("a.rest", "b.rest") * (100 + percent) >= (F.col("a.low") + F.col("b.low")) * percent)
