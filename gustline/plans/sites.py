@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions.parse import epoch_micros, month_start, utc_date, utc_truncate
 from ..operators import curves, registry as reg
-from ..sources.tables import landed_lines, registry, shared_dir, write_table
+from ..sources.tables import landed_lines, registry, shared_dir, stored, write_table
 from .comparisons import HOUR_MICROS, hourly_means
 from .layers import Layers
 from .reports import registry_current_frame
@@ -46,10 +46,14 @@ def close_pairs(places: DataFrame, key: str, within_km: float) -> DataFrame:
 def neighbour_wind_check(spark: SparkSession, root: str, within_km: float = 5.0, sigmas: float = 2.0) -> DataFrame:
     """Daily wind speed of each device against devices close by, in the same
     hours, and whether that day's ratio strays from the device's usual one."""
-    shared_dir(spark)
     pairs = close_pairs(registry_current_frame(spark, root), "turbine_id", within_km)
-    hours = hourly_means(Layers(landed_lines(spark, root)).valid).select("turbine_id", "hour", "speed").checkpoint()
-    around = (pairs.join(hours.select(F.col("turbine_id").alias("neighbour"), "hour", "speed"), "neighbour")
+    beside = pairs.groupBy("neighbour").agg(F.collect_list("turbine_id").alias("beside"))
+    hours = stored(hourly_means(Layers(landed_lines(spark, root)).valid).select("turbine_id", "hour", "speed"))
+    # All devices of an hour lie together before each speed is handed to the
+    # devices around it, so these many copies are averaged where they arise.
+    hours = hours.repartition("hour")
+    around = (hours.withColumnRenamed("turbine_id", "neighbour").join(F.broadcast(beside), "neighbour")
+              .select("hour", F.explode("beside").alias("turbine_id"), "speed")
               .groupBy("turbine_id", "hour").agg(F.avg("speed").alias("around")))
     days = hours.join(around, ["turbine_id", "hour"]).groupBy("turbine_id", utc_date("hour").alias("date")).agg(
         F.count(F.lit(1)).alias("hour_count"), F.avg("speed").alias("mean_speed"), F.avg("around").alias("neighbour_speed"))
@@ -161,7 +165,7 @@ def device_id_recovery(spark: SparkSession, root: str, target: str | None = None
     judged = lost.join(held, ["registered_id", "timestamp"], "left").withColumn("place", place).select(
         "turbine_id", "timestamp", "registered_id", outcome.alias("outcome"), "wind_speed", "wind_direction", "power_output")
     path = target or f"{shared_dir(spark).rstrip('/')}/recovered_readings-{uuid.uuid4().hex}"
-    judged = judged.checkpoint()
+    judged = stored(judged)
     write_table(judged.where("outcome = 'recovered'").select(
         F.col("registered_id").alias("turbine_id"), "timestamp", "wind_speed", "wind_direction", "power_output"), path)
     return judged

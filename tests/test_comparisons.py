@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gustline.operators import quality
 from gustline.operators.sweep import crowded_spans
-from gustline.plans import analytics, comparisons, expectation_log, refresh, replay
+from gustline.plans import analytics, comparisons, expectation_log, refresh, replay, sites
 from gustline.plans.layers import Layers
 from gustline.sources.tables import landed_lines, write_table
 
@@ -106,3 +106,21 @@ def test_registry_history_survives_a_failed_merge(spark, tmp_path):
                                          .withColumn("updated_at", F.lit(at(5)).cast("timestamp")), target)
     later = rows.withColumn("updated_at", F.lit(at(9)).cast("timestamp"))
     assert analytics.merge_registry_history(spark, later, target).count() == 2
+
+
+def test_neighbours_speeds_are_averaged_before_they_are_shuffled(spark, tmp_path):
+    places = [("A", 50.0), ("B", 50.01), ("C", 50.02), ("far", 60.0)]
+    speeds = {"A": "4", "B": "6", "C": "11", "far": "20"}
+    file = "/data_group_1/x.csv"
+    spark.createDataFrame([(file, str(at(h)), d, s, "90", "1", DAY0) for d, s in speeds.items() for h in (0, 1)],
+                          "source_file string, timestamp string, turbine_id string, wind_speed string, wind_direction string, "
+                          "power_output string, appended_at timestamp").write.parquet(str(tmp_path / "turbine_csv_rows.parquet"))
+    spark.createDataFrame([(d, "1", lat, 5.0, DAY0) for d, lat in places],
+                          "turbine_id string, data_group string, latitude double, longitude double, updated_at timestamp"
+                          ).write.parquet(str(tmp_path / "turbine_registry.parquet"))
+    got = sites.neighbour_wind_check(spark, str(tmp_path))
+    assert {r.turbine_id: (r.hour_count, r.mean_speed, r.neighbour_speed) for r in got.collect()} == {
+        "A": (2, 4.0, 8.5), "B": (2, 6.0, 7.5), "C": (2, 11.0, 5.0)}
+    # Read upwards from the step that hands speeds around: they are averaged before the next exchange.
+    above, found, _ = got._jdf.queryExecution().executedPlan().toString().partition("Generate explode(beside")
+    assert found and above.rsplit("Exchange", 1)[1].count("HashAggregate") == 2
