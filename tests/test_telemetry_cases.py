@@ -264,3 +264,12 @@ def test_join_per_key_equals_plain_join(spark):
     split = join_per_key(rows, per_key, ("k",), "n", hot_rows=2)
     assert sorted(map(tuple, split.select(*plain.columns).collect())) == sorted(map(tuple, plain.collect()))
     assert "BroadcastHashJoin" in split._jdf.queryExecution().executedPlan().toString()
+
+
+def test_deduplication_shuffles_texts_and_shared_tables_are_columnar(spark):
+    rows = lines(spark, [reading(1), reading(1, po="4"), reading(2)])
+    plan = Layers(rows).deduplicated._jdf.queryExecution().executedPlan().toString()
+    above, exchange, below = plan.partition("Exchange")
+    assert exchange and "as double" in above and "as double" not in below
+    tagged = Layers(rows, checkpoint=("tagged",)).tagged
+    assert tagged.count() == 2 and "FileScan parquet" in tagged._jdf.queryExecution().executedPlan().toString()
