@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from gustline.operators import gaps
 from gustline.operators.clip import sigma_clip
 from gustline.plans.layers import Layers
+from gustline.sources.tables import landed_lines
 
 LINE_SCHEMA = T.StructType(
     [
@@ -273,3 +274,18 @@ def test_deduplication_shuffles_texts_and_shared_tables_are_columnar(spark):
     assert exchange and "as double" in above and "as double" not in below
     tagged = Layers(rows, checkpoint=("tagged",)).tagged
     assert tagged.count() == 2 and "FileScan parquet" in tagged._jdf.queryExecution().executedPlan().toString()
+
+
+def test_group_values_move_the_rows_once(spark):
+    from gustline.operators.joins import with_group_values
+
+    rows = spark.range(60).select((F.col("id") % 7).alias("k"), F.col("id").alias("v"))
+    want = sorted((v % 7, v, v % 7) for v in range(60))
+    for hot_rows in (2, 1000):
+        got = with_group_values(rows, ("k",), {"low": F.min("v")}, hot_rows=hot_rows)
+        assert sorted(map(tuple, got.collect())) == want
+
+
+def test_anomaly_flags_move_the_imputed_rows_once(spark, small):
+    flagged = Layers(landed_lines(spark, small), checkpoint=("tagged", "imputed")).flagged
+    assert flagged._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
