@@ -289,3 +289,15 @@ def test_group_values_move_the_rows_once(spark):
 def test_anomaly_flags_move_the_imputed_rows_once(spark, small):
     flagged = Layers(landed_lines(spark, small), checkpoint=("tagged", "imputed")).flagged
     assert flagged._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
+def test_store_keeps_readings_once(spark, small, scratch_dir):
+    from gustline.streaming.store import TelemetryStore
+
+    store = TelemetryStore(spark, f"{scratch_dir}/store")
+    store.merge(landed_lines(spark, small))
+    held = spark.read.parquet(store.daily_path).where("kind = 'imputed'")
+    assert held.where("NOT imputed.is_missing_row").isEmpty() and not held.isEmpty()
+    want = Layers(landed_lines(spark, small)).imputed
+    got = store.results("imputed").select(want.columns)
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
