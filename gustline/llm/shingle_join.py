@@ -4,8 +4,9 @@ The join reads set relations to skip work:
 
 * Every set lists only its rarest shingles (a prefix long enough that two
   linked sets always share one).  The index keeps lists held by at least two
-  different sets, with set size and position, so whole blocks of a list whose
-  sizes or positions rule a link out are never paired.
+  different sets, with set size and position.  Entries that can link with no
+  other of their list are dropped, and whole blocks of a list whose sizes or
+  positions rule a link out are never paired.
 * Within a list, each set is first compared with a few leaders.  The answers of
   sets highly similar to a leader follow from the leader's: sets linked
   through it need no further comparison, and the known distances bound, by the
@@ -228,16 +229,33 @@ def _compared_documents(docs: DataFrame, pairs: DataFrame, words: int) -> DataFr
     return compared(pairs, stored(sets.select(F.col("doc_id").alias("doc"), "shingles"), "whole-sets"))
 
 
+def _linkable(lists: DataFrame, percent: int) -> DataFrame:
+    """The index entries whose set can link with another one of their list, going
+    by sizes and positions, with the number of entries the list ``held``.
+
+    For a list of two, which most are, this is just what ``_can_link`` says.  In a
+    longer one each entry is judged next to the smallest set there."""
+    of_list = Window.partitionBy("shingle")
+    rest = F.col("n") - F.col("position")
+    known = {"held": F.count(F.lit(1)), "smallest": F.min("n"), "total": F.sum("n"), "shortest": F.min(rest)}
+    two = F.col("shortest") * (100 + percent) >= F.col("total") * percent
+    more = rest * (100 + percent) >= (F.col("n") + F.col("smallest")) * percent
+    return (lists.withColumns({name: value.over(of_list) for name, value in known.items()})
+            .where(F.when(F.col("held") == 2, two).otherwise(more)).drop("smallest", "total", "shortest"))
+
+
 def _leaders(lists: DataFrame, percent: int) -> DataFrame:
     """Adds to each index entry leaders among the sets of similar size in its
     list: the one that shares most entries with other sets (the original of
     many edited copies, say), and some that any list of the same sets agrees on."""
-    shared = (lists.withColumn("held", F.count(F.lit(1)).over(Window.partitionBy("shingle")))
-              .groupBy("doc").agg(F.sum("held").alias("weight")))
-    block = Window.partitionBy("shingle", F.floor(F.log("n") / -math.log(percent / 100)))
+    shared = lists.groupBy("doc").agg(F.sum("held").alias("weight"))
+    block = Window.partitionBy("shingle", "level")
     rank = [F.col("weight"), *(F.xxhash64("doc", F.lit(k)) for k in range(LEADERS - 1))]
     lead = [F.max(F.struct(r.alias("rank"), "doc", "n", "position")).over(block) for r in rank]
-    return lists.join(shared, "doc").withColumn("leads", F.array(*lead)).drop("weight")
+    # Dealt out before the ranks are made, so that only the entries are shuffled.
+    dealt = (lists.drop("held").join(shared, "doc").withColumn("level", F.floor(F.log("n") / -math.log(percent / 100)))
+             .repartition("shingle", "level"))
+    return dealt.withColumn("leads", F.array(*lead)).drop("weight", "level")
 
 
 def _sketches_allow(percent: int, size: str) -> Column:
@@ -336,7 +354,7 @@ def jaccard_components(documents: DataFrame, words: int = 5, percent: int = 80,
     sketches = sets.groupBy("doc").agg(*(F.when(one, F.min(c)).alias(c) for c in ("n", "sketch", "long_sketch")))
     names = sets.select("set_id", "doc")
     lists = _shared_lists(_prefixes(docs, words, percent)).join(names, "set_id").drop("set_id")
-    lists = stored(_leaders(stored(lists, "lists"), percent), "led-lists")
+    lists = stored(_leaders(stored(_linkable(lists, percent), "lists"), percent), "led-lists")
 
     linked = F.col("both") * 100 >= F.col("either") * percent
     led = (lists.select(F.struct("doc", "n", "position").alias("a"), F.explode("leads").alias("b"))

@@ -53,6 +53,14 @@ def test_jaccard_components_equal_brute_force(spark):
     assert len(links) > 10
 
 
+def test_index_entries_that_cannot_link_are_dropped(spark):
+    """A list of two sets that meet too late, and one of three whose last meets the others too late."""
+    lists = [(1, 10, 100, 0), (1, 11, 100, 0), (2, 10, 100, 15), (2, 12, 100, 15),
+             (3, 10, 100, 0), (3, 13, 100, 0), (3, 14, 100, 18)]
+    kept = shingle_join._linkable(spark.createDataFrame(lists, "shingle long, doc long, n int, position int"), 80)
+    assert sorted((r.shingle, r.doc, r.held) for r in kept.collect()) == [(1, 10, 2), (1, 11, 2), (3, 10, 3), (3, 13, 3)]
+
+
 def test_vector_components_equal_brute_force(spark):
     pick = np.random.default_rng(5)
     rows = pick.normal(size=(300, 16))
