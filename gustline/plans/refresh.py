@@ -197,7 +197,8 @@ def late_line_impact(spark: SparkSession, root: str,
     lines = landed_lines(spark, root)
     limit = _cutoff_col(lines, cutoff)
     late = lines.filter(F.col("appended_at") > limit).select("turbine_id").distinct()
-    lines = lines.join(late, "turbine_id", "left_semi")
+    # A shuffle by device would bring all lines of a device into one task, and deduplication would keep them there.
+    lines = lines.join(F.broadcast(late), "turbine_id", "left_semi")
     keys = ["data_group", "turbine_id", "date"]
 
     def summary(rows: DataFrame) -> DataFrame:

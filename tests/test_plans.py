@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from gustline.plans import jobs, reports
+from gustline.plans import jobs, refresh, reports
 from gustline.plans.layers import Layers
 from gustline.sources.tables import landed_lines
 
@@ -41,3 +41,22 @@ def test_deduplication_limits_copies_before_the_shuffle(spark, small):
 def test_fixed_size_farm_table_is_broadcast(spark, small):
     plan = plan_of(reports.daily_summary_local_days(spark, small))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_late_line_impact_spreads_a_device_over_tasks(spark, small, monkeypatch):
+    plans = []
+
+    class Seen(Layers):
+        def __init__(self, lines, **options):
+            super().__init__(lines, **options)
+            plans.append(plan_of(self.deduplicated))
+
+    monkeypatch.setattr(refresh.L, "Layers", Seen)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        refresh.late_line_impact(spark, small)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(plans) == 2
+    assert all(re.search(r"Exchange hashpartitioning\(turbine_id#\d+, timestamp#", plan) for plan in plans)
