@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.rules import TELEMETRY_RULES, Rule, below_rule, first_broken
-from ..sources.tables import write_table
+from ..sources.tables import append_table, write_table
 from .refresh import table_paths, write_dependents
 
 #: Power that a standing device draws, in MW.
@@ -25,17 +25,18 @@ def replay_quarantine(spark: SparkSession, tables: str, min_power: float = IDLE_
 
     ``tables`` is the folder of a full refresh.  Only stored tables are read.
     Released readings move to the valid table unchanged, the others keep their
-    reason, and the missing, imputed and gold tables follow.  The valid table is
-    written first, and readings it already holds are not added again, so a
+    reason, and the missing, imputed and gold tables follow.  They are added to the
+    valid table first, and readings it already holds are not added again, so a
     replay that was stopped can simply be repeated.
     """
     paths = table_paths(tables)
     valid = spark.read.parquet(paths["silver_valid"])
     held = spark.read.parquet(paths["silver_quarantine"]).withColumn("__broken", first_broken(rules_with_least_power(min_power)))
     released = held.where(F.col("__broken").isNull()).select(valid.columns)
-    new = released.join(valid.select("turbine_id", "timestamp"), ["turbine_id", "timestamp"], "left_anti")
-    if not new.isEmpty():
-        write_table(valid.unionByName(new), paths["silver_valid"])
+    keys = ["turbine_id", "timestamp"]
+    # The released readings are few, so they are looked up among the valid ones and not the other way round.
+    added = valid.select(*keys).join(released.select(*keys), keys, "left_semi")
+    append_table(released.join(added, keys, "left_anti"), paths["silver_valid"])
     if not released.isEmpty():
         write_table(held.where(F.col("__broken").isNotNull()).drop("__broken"), paths["silver_quarantine"])
     write_dependents(spark, paths)
